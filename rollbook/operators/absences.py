@@ -122,19 +122,41 @@ def daily_time_off(in_year: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("details"))
 
 
-def days_outside_leave(daily: DataFrame, spans: DataFrame) -> DataFrame:
-    """Employee days that fall inside none of the employee's leave spans."""
+def _inside_leave(daily: DataFrame, spans: DataFrame):
     leaves = _leave_ranges(spans)
     inside = ((daily["time_off_date"] >= leaves["span_first"])
               & (daily["time_off_date"] <= leaves["span_last"]))
-    cond = [daily[k] == leaves[k] for k in KEY] + [inside]
+    return leaves, [daily[k] == leaves[k] for k in KEY] + [inside]
+
+
+def days_outside_leave(daily: DataFrame, spans: DataFrame) -> DataFrame:
+    """Employee days that fall inside none of the employee's leave spans."""
+    leaves, cond = _inside_leave(daily, spans)
     return daily.join(leaves, cond, "left_anti")
 
 
+def days_inside_leave(daily: DataFrame, spans: DataFrame) -> DataFrame:
+    """Employee days that fall inside at least one of the employee's leave spans."""
+    leaves, cond = _inside_leave(daily, spans)
+    return daily.join(leaves, cond, "left_semi")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
+    cond = [left[k].eqNullSafe(right[k]) for k in keys]
+    joined = left.join(right, cond, how)
+    if how in ("left_anti", "left_semi"):
+        return joined
+    return joined.drop(*[right[k] for k in keys])
+
+
 def time_off_outside_leave(in_year: DataFrame, spans: DataFrame) -> DataFrame:
-    """Time-off rows of the year that fall inside none of the same employee's leaves."""
-    kept_days = days_outside_leave(daily_time_off(in_year), spans).select(*DAY_KEY)
-    return in_year.join(kept_days, list(DAY_KEY), "left_semi")
+    """Time-off rows of the year that fall inside none of the same employee's leaves.
+
+    The anti-join runs on the employee-day key, so one employee's rows spread over as
+    many keys as they have days.
+    """
+    covered = days_inside_leave(daily_time_off(in_year), spans).select(*DAY_KEY)
+    return _null_safe_join(in_year, covered, DAY_KEY, "left_anti")
 
 
 def leave_time_off_pairs(in_year: DataFrame, spans: DataFrame) -> DataFrame:
@@ -165,7 +187,7 @@ def employee_hours_total(in_year: DataFrame, spans: DataFrame) -> DataFrame:
     outside = days_outside_leave(daily_time_off(in_year), spans)
     per_emp = Window.partitionBy(*KEY)
     totals = outside.select(*DAY_KEY, F.sum("hours").over(per_emp).alias("employee_hours"))
-    return in_year.join(totals, list(DAY_KEY)).select(
+    return _null_safe_join(in_year, totals, DAY_KEY, "inner").select(
         *KEY, "time_off_date", "total_units", "employee_hours")
 
 
