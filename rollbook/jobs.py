@@ -7,6 +7,8 @@ in `rollbook.settings`; pass others by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from rollbook.functions.fields import close_open_leave as close_open_leave_expr
 from rollbook.functions.fields import leave_key as leave_key_expr
 from rollbook.functions.fields import leave_length as length_expr
 from rollbook.functions.fields import nested_value as nested_value_expr
-from rollbook.operators import absences, calendars, employment, metrics
-from rollbook.plans.attendance import AttendanceRun
-from rollbook.settings import BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_HOURS_PER_DAY, as_date
-from rollbook.sources import reports
+from rollbook.operators import absences, calendars, employment, loads, metrics
+from rollbook.plans import audits
+from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
+from rollbook.plans.refresh import RefreshPaths, accumulate_dropped_audit, weekly_refresh
+from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
+                               as_date, work_folder)
+from rollbook.sources import reports, sinks
 from rollbook.sources.tables import Inputs
 
 KEY = ("company", "fall_year", "emp_id")
@@ -366,3 +371,132 @@ def attendance_clipped_to_employment(spark: SparkSession, folder: str, as_of=DEF
     return _run(spark, folder, as_of, fall_year, clip_to_employment=True).attendance.select(
         "company", "fall_year", "emp_id", "leave_days", "time_off_days", "attendance_days",
         "attendance_pct")
+
+
+# audits
+
+def _backfill_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_years=BACKFILL_FALL_YEARS) -> AttendanceRun:
+    return _run(spark, folder, as_of, list(fall_years))
+
+
+def headcount(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct worker names and employees per company and school year of the backfill."""
+    return audits.headcount(_backfill_run(spark, folder, as_of).attendance)
+
+
+def year_over_year(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                   fall_years=(2022, 2023, 2024)) -> DataFrame:
+    """Leave and time-off days of three consecutive school years side by side."""
+    backfill = _run(spark, folder, as_of, list(fall_years)).attendance
+    return audits.year_over_year(backfill, fall_years)
+
+
+def audit_time_off(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Published time-off days against a recount by period."""
+    return audits.audit_time_off(_run(spark, folder, as_of, fall_year))
+
+
+def audit_leave(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Each employee's leave lengths counted inclusively and the gap to published leave days."""
+    return audits.audit_leave(_run(spark, folder, as_of, fall_year))
+
+
+def attendance_accuracy_review(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                               fall_year: int = 2024) -> DataFrame:
+    """One reconciliation row per published employee."""
+    run = _run(spark, folder, as_of, fall_year)
+    three = year_over_year(spark, folder, as_of, (fall_year - 2, fall_year - 1, fall_year))
+    return audits.accuracy_review(run, three)
+
+
+def late_landing_impact(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
+                        cut=None) -> DataFrame:
+    """Employees whose attendance changes when rows landed from `cut` on (default: the run date) count."""
+    when = cut if cut is not None else dt.datetime.combine(as_date(as_of), dt.time())
+    return audits.late_landing_impact(_run(spark, folder, as_of, fall_year), when)
+
+
+def union_distinct(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_years=(2023, 2024)) -> DataFrame:
+    """Two school years' dropped-employee audits unioned by column name, each row once."""
+    cols = ("school_year", "company", "fall_year", "emp_id", "original_hire", "start_ordinal", "end_ordinal")
+    first, second = (_run(spark, folder, as_of, y).dropped.select(*cols) for y in fall_years)
+    return first.unionByName(second, allowMissingColumns=True).distinct()
+
+
+# loads and publishing
+
+def _time_off_split(spark: SparkSession, folder: str, cut):
+    entries = Inputs(spark, folder).time_off_entries
+    landed = F.col("landed_at") < F.lit(cut)
+    target = reports.explode_time_off(entries.where(landed))
+    incoming = reports.explode_time_off(entries.where(~landed))
+    return target, incoming
+
+
+NEW_RECORD_COLUMNS = ("emp_id", "company", "time_off_date", "time_off_type", "total_units")
+
+
+def new_records(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame:
+    """Time-off details landed from `cut` on whose key the earlier landings do not hold."""
+    target, incoming = _time_off_split(spark, folder, cut)
+    return loads.new_records(incoming, target).select(*NEW_RECORD_COLUMNS)
+
+
+def merge_counts(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame:
+    """Keys only in the loaded table, only in the later batch, or in both, as join row counts."""
+    target, incoming = _time_off_split(spark, folder, cut)
+    return loads.merge_counts(target, incoming)
+
+
+ATTENDANCE_TABLE = "employee_attendance"
+
+
+def varchar_widths(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Longest value of each declared text column of the attendance result and the width to declare."""
+    run = _run(spark, folder, as_of, fall_year)
+    columns = loads.target_columns(run.inputs.target_columns, ATTENDANCE_TABLE)
+    return loads.varchar_widths(run.attendance, columns)
+
+
+def conform_to_target(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """The attendance result cast and ordered to the target table's declared columns."""
+    run = _run(spark, folder, as_of, fall_year)
+    columns = loads.target_columns(run.inputs.target_columns, ATTENDANCE_TABLE)
+    return loads.conform_to_target(run.attendance, columns, {"last_update": run.as_of.isoformat()})
+
+
+def typed_result_publish(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
+                         table: str | None = None, location: str | None = None) -> DataFrame:
+    """Replace the published attendance table with typed, declared-width columns; read it back."""
+    run = _run(spark, folder, as_of, fall_year)
+    columns = loads.target_columns(run.inputs.target_columns, ATTENDANCE_TABLE)
+    conformed = loads.conform_to_target(run.attendance, columns, {"last_update": run.as_of.isoformat()})
+    widths = {r["column_name"]: r["new_width"]
+              for r in loads.varchar_widths(run.attendance, columns).collect()}
+    widths["last_update"] = next((w for n, _, w in columns if n == "last_update"), None)
+    location = location or work_folder(spark, "published_attendance")
+    table = table or f"published_attendance_{location.rsplit('-', 1)[-1]}"
+    return sinks.replace_typed_table(spark, conformed, table, location, widths)
+
+
+def attendance_weekly_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                              output: str | None = None) -> DataFrame:
+    """Weekly run: quarantine, replace the year's partitions, merge the audit, log the run."""
+    paths = RefreshPaths.under(output or work_folder(spark, "weekly_refresh"))
+    return weekly_refresh(Inputs(spark, folder), paths, as_of).select(*ATTENDANCE_COLUMNS)
+
+
+def attendance_multi_year_published(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                                    fall_years=BACKFILL_FALL_YEARS, output: str | None = None) -> DataFrame:
+    """Backfill every school year and write it partitioned by company and fall year; read it back."""
+    path = output or work_folder(spark, "attendance_backfill")
+    sinks.replace_partitions(_backfill_run(spark, folder, as_of, fall_years).attendance, path,
+                             ["company", "fall_year"])
+    return spark.read.parquet(path).select(*ATTENDANCE_COLUMNS)
+
+
+def dropped_employee_audit_accumulate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
+                                      audit_folder: str | None = None) -> DataFrame:
+    """Merge this run's dropped employees into the year's audit folder; return its content."""
+    root = audit_folder or work_folder(spark, "dropped_audit")
+    return accumulate_dropped_audit(_run(spark, folder, as_of, fall_year), root, f"{root}/_staging")
