@@ -24,7 +24,7 @@ from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
 from rollbook.plans.refresh import RefreshPaths, accumulate_dropped_audit, weekly_refresh
 from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
                                as_date, work_folder)
-from rollbook.sources import reports, sinks
+from rollbook.sources import calendar_db, reports, sinks
 from rollbook.sources.tables import Inputs
 
 KEY = ("company", "fall_year", "emp_id")
@@ -96,6 +96,17 @@ def scope_readiness(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     return out.select("company", "fall_year", ready.alias("ready"), reason.alias("reason"), days.alias("days"))
 
 
+def sql_scan(spark: SparkSession, folder: str, fall_years=BACKFILL_FALL_YEARS) -> DataFrame:
+    """Membership and instructional days of the companies' schools and districts, read by query.
+
+    The calendar tables in `folder` stand in for the school database: the same query text
+    that a JDBC read sends runs through Spark SQL, and its filters reach the Parquet scan.
+    """
+    i = Inputs(spark, folder)
+    db = calendar_db.CalendarDatabase.tables(spark, i.calendar_days, i.instructional_days)
+    return calendar_db.scope_calendar_sources(db, i.company_scopes, fall_years)
+
+
 # report ingest
 
 def flatten_roster(spark: SparkSession, folder: str) -> DataFrame:
