@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import calendar_fall_year, school_year_label
-from rollbook.settings import broadcast_bounded, fall_year_of
+from rollbook.settings import broadcast_bounded, fall_year_of, materialize
 
 SCOPE = ("company", "fall_year")
 # Calendar range of a school year holds at most this many days.
@@ -184,8 +184,9 @@ def build_calendars(company_scopes: DataFrame, calendar_days: DataFrame,
                     company_count: int) -> Calendars:
     """Calendars and bounds of every company for the given fall years."""
     years = _years(fall_years)
-    calendar = scope_calendar(company_scopes, calendar_days, instructional_days, years)
-    return Calendars(calendar, scope_bounds(calendar, as_of), company_count * len(years))
+    calendar = materialize(scope_calendar(company_scopes, calendar_days, instructional_days, years))
+    bounds = materialize(scope_bounds(calendar, as_of))
+    return Calendars(calendar, bounds, company_count * len(years))
 
 
 def calendar_bounds_view(bounds: DataFrame) -> DataFrame:

@@ -54,22 +54,35 @@ def broadcast_bounded(df: DataFrame, max_rows: int, row_bytes: int,
     return df
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's written tables, under the session's checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder (`spark.checkpoint.dir`), the cluster's shared storage.
 
-    The checkpoint folder (`spark.checkpoint.dir`) is the cluster's shared storage. When it
-    is unset on a local session, a private temporary folder is made and registered.
+    Only a local session without one gets a private temporary folder, registered as its
+    checkpoint folder; a cluster session without one is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        found = spark.sparkContext.getCheckpointDir()
-        if found:
-            base = found
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="rollbook-")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+        base = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's written tables, under the session's checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and keep it in the checkpoint folder, cutting its lineage.
+
+    For small per-run tables that many steps read (calendar bounds): each reader then
+    scans the stored rows instead of re-running the plan, and a lost executor re-reads
+    them from shared storage instead of recomputing.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
