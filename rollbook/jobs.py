@@ -23,7 +23,7 @@ from rollbook.plans import audits
 from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
 from rollbook.plans.refresh import RefreshPaths, accumulate_dropped_audit, weekly_refresh
 from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
-                               as_date, work_folder)
+                               as_date, fall_year_of, work_folder)
 from rollbook.sources import calendar_db, reports, sinks
 from rollbook.sources.tables import Inputs
 
@@ -215,6 +215,22 @@ def nearest_working_day(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, f
     return calendars.nearest_working_day(run.calendars, dates)
 
 
+def ordinal_lookup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Working-day ordinal of each distinct in-year time-off date; null for other days."""
+    run = _run(spark, folder, as_of, fall_year)
+    dates = run.time_off_in_year.select("company", "fall_year", "time_off_date").distinct()
+    return run.calendars.attach(dates, on=("company", "fall_year")).select(
+        "company", "fall_year", "time_off_date", calendars.ordinal_of("time_off_date").alias("ordinal"))
+
+
+def calendar_cutoff(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_years=BACKFILL_FALL_YEARS) -> DataFrame:
+    """Per company and school year: the cutoff L, its day count N, and whether the year is past."""
+    run = _run(spark, folder, as_of, list(fall_years))
+    past = F.year("z_day") < F.lit(fall_year_of(run.as_of) + 1)
+    return run.calendars.all_bounds.select("company", "fall_year", "z_day", "l_day", "n_days",
+                                           past.alias("past_year"))
+
+
 def drop_prior_terminations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
     """Roster rows of each scope without employees who left before the year's first August day."""
     return _run(spark, folder, as_of, fall_year).kept.select(
@@ -239,6 +255,31 @@ DROPPED_COLUMNS = ("school_year", "company", "fall_year", "emp_id", "worker", "l
                    "original_hire", "hire_date", "term_date", "start_ordinal", "end_ordinal")
 
 
+def find_rehires(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Employees rehired inside the school year, with their dates before snapping."""
+    return _run(spark, folder, as_of, fall_year).hired.where(employment.is_rehire()).select(
+        "company", "fall_year", "emp_id", "original_hire", "hire_date", "term_date")
+
+
+def find_terminations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Employees who left inside the school year (after the rehire fix), dates before snapping."""
+    return _run(spark, folder, as_of, fall_year).rehires.where(employment.is_termination()).select(
+        "company", "fall_year", "emp_id", "original_hire", "hire_date", "term_date")
+
+
+def drop_unresolved_starts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Final spans of the employees whose start ordinal is known (the others are dropped)."""
+    return _run(spark, folder, as_of, fall_year).members.select(
+        "company", "fall_year", "emp_id", "start_ordinal", "end_ordinal")
+
+
+def attach_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Final spans with each employee's leave and time-off totals, 0 where none."""
+    run = _run(spark, folder, as_of, fall_year)
+    return metrics.attach_totals(run.members, run.leave_days, run.time_off_days).select(
+        "company", "fall_year", "emp_id", "start_ordinal", "end_ordinal", "leave_days", "time_off_days")
+
+
 def dropped_employees(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
     """Audit of employees removed for an original hire on or after the year's last day, or none."""
     return _run(spark, folder, as_of, fall_year).dropped.select(*DROPPED_COLUMNS)
@@ -277,6 +318,13 @@ def leave_spans(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year
         "start_ordinal", "end_ordinal")
 
 
+def leaves_in_year(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Leaves kept for each school year: closed at the run date, touching the year, not
+    covering all of it, each distinct leave once; dates before snapping."""
+    return _run(spark, folder, as_of, fall_year).leave_spans.select(
+        "company", "fall_year", "emp_id", "first_day", "last_day")
+
+
 def leave_length(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
     """Day count of each snapped leave span."""
     return _run(spark, folder, as_of, fall_year).leave_spans.select(

@@ -91,6 +91,22 @@ def dropped_employees(kept: DataFrame, spans: DataFrame, calendars: Calendars) -
     return late.unionByName(no_hire.select(*late.columns))
 
 
+def is_rehire() -> Column:
+    """Rehired inside the year: original hire < hire, original hire < term, F < hire < L."""
+    return _true((F.col("original_hire") < F.col("hire_date"))
+                 & (F.col("original_hire") < F.col("term_date"))
+                 & (F.col("f_day") < F.col("hire_date"))
+                 & (F.col("hire_date") < F.col("l_day")))
+
+
+def is_termination() -> Column:
+    """Left inside the year: F < term < L, term after the hire date and the original hire."""
+    return _true((F.col("f_day") < F.col("term_date"))
+                 & (F.col("term_date") < F.col("l_day"))
+                 & (F.col("term_date") > F.col("hire_date"))
+                 & (F.col("term_date") > F.col("original_hire")))
+
+
 def adjust_rehires(hired: DataFrame) -> DataFrame:
     """Restart the span of employees rehired inside the year at the snapped rehire date.
 
@@ -98,10 +114,7 @@ def adjust_rehires(hired: DataFrame) -> DataFrame:
     date is snapped, start is that day's ordinal and end is N; an earlier stint in the
     same year is lost.
     """
-    rehired = _true((F.col("original_hire") < F.col("hire_date"))
-                    & (F.col("original_hire") < F.col("term_date"))
-                    & (F.col("f_day") < F.col("hire_date"))
-                    & (F.col("hire_date") < F.col("l_day")))
+    rehired = is_rehire()
     out = hired.withColumn("rehired", rehired)
     out = out.withColumn("hire_date", F.when(rehired, snap("hire_date")).otherwise(F.col("hire_date")))
     out = out.withColumn("start_ordinal",
@@ -116,10 +129,7 @@ def adjust_terminations(rehires: DataFrame) -> DataFrame:
     Qualifies when F < term < L, term > hire (as after the rehire fix) and term > original
     hire.
     """
-    terminated = _true((F.col("f_day") < F.col("term_date"))
-                       & (F.col("term_date") < F.col("l_day"))
-                       & (F.col("term_date") > F.col("hire_date"))
-                       & (F.col("term_date") > F.col("original_hire")))
+    terminated = is_termination()
     out = rehires.withColumn("terminated", terminated)
     out = out.withColumn("term_date", F.when(terminated, snap("term_date")).otherwise(F.col("term_date")))
     return out.withColumn("end_ordinal",

@@ -342,3 +342,30 @@ SELECT company, fall_year, emp_id, leave_days, time_off_days, membership_days, a
 ATTENDANCE_MULTI_YEAR_BACKFILL_SQL = with_ctes("""
 SELECT school_year, fall_year, emp_id, company, start_ordinal, end_ordinal, leave_days, time_off_days,
        membership_days, attendance_days, attendance_pct FROM result""", "2021, 2022, 2023, 2024")
+
+LEAVES_IN_YEAR_SQL = with_ctes("SELECT company, fall_year, emp_id, first_day, last_day FROM lv")
+
+FIND_REHIRES_SQL = with_ctes("""
+SELECT company, fall_year, emp_id, original_hire, hire_date, term_date FROM hired
+WHERE coalesce(original_hire < hire_date AND original_hire < term_date
+               AND f_day < hire_date AND hire_date < l_day, false)""")
+
+FIND_TERMINATIONS_SQL = with_ctes("""
+SELECT company, fall_year, emp_id, original_hire, hire_date, term_date FROM rehires
+WHERE coalesce(f_day < term_date AND term_date < l_day AND term_date > hire_date
+               AND term_date > original_hire, false)""")
+
+DROP_UNRESOLVED_STARTS_SQL = with_ctes(
+    "SELECT company, fall_year, emp_id, start_ordinal, end_ordinal FROM members")
+
+ATTACH_TOTALS_SQL = with_ctes("""
+SELECT company, fall_year, emp_id, start_ordinal, end_ordinal, leave_days, tod AS time_off_days FROM met""")
+
+ORDINAL_LOOKUP_SQL = with_ctes("""
+SELECT DISTINCT t.company, t.fall_year, t.time_off_date, c.ordinal
+FROM tiy t LEFT JOIN cal c ON c.company = t.company AND c.fall_year = t.fall_year
+  AND c.cal_date = t.time_off_date""")
+
+CALENDAR_CUTOFF_SQL = with_ctes(f"""
+SELECT company, fall_year, z_day, l_day, n_days, year(z_day) < {RUN_SPRING_YEAR} AS past_year
+FROM all_bounds""", "2021, 2022, 2023, 2024")
