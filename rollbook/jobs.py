@@ -462,7 +462,7 @@ def audit_leave(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year
 
 def attendance_accuracy_review(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                                fall_year: int = 2024) -> DataFrame:
-    """One reconciliation row per published employee."""
+    """One reconciliation row per published employee of the school year."""
     run = _run(spark, folder, as_of, fall_year)
     three = year_over_year(spark, folder, as_of, (fall_year - 2, fall_year - 1, fall_year))
     return audits.accuracy_review(run, three)

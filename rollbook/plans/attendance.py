@@ -37,8 +37,9 @@ class AttendanceRun:
     def __init__(self, inputs: Inputs, as_of=DEFAULT_AS_OF, fall_years=None,
                  hours_per_day: float = DEFAULT_HOURS_PER_DAY, *, inclusive_leave: bool = False,
                  count_spanning_leave: bool = False, merge_overlaps: bool = False,
-                 clip_to_employment: bool = False):
+                 clip_to_employment: bool = False, shared_calendars: calendars.Calendars | None = None):
         self.inputs = inputs
+        self._shared_calendars = shared_calendars
         self.as_of = as_date(as_of)
         if fall_years is None:
             fall_years = [fall_year_of(self.as_of)]
@@ -54,6 +55,9 @@ class AttendanceRun:
     # calendars
     @cached_property
     def calendars(self) -> calendars.Calendars:
+        """Calendars and bounds of the run's years; a run over other report rows may share them."""
+        if self._shared_calendars is not None:
+            return self._shared_calendars
         i = self.inputs
         return calendars.build_calendars(i.company_scopes, i.calendar_days, i.instructional_days,
                                          self.fall_years, self.as_of, i.company_count)

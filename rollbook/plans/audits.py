@@ -75,7 +75,9 @@ def headcount(backfill: DataFrame) -> DataFrame:
 
 
 def accuracy_review(run: AttendanceRun, three_years: DataFrame) -> DataFrame:
-    """One row per published employee: time-off recount gap, leave gap, presence in three years."""
+    """One row per published employee: time-off recount gap, inclusive leave gap, and whether
+    the employee is published in all three years of `three_years` (a year_over_year result).
+    """
     published = run.attendance.select(*KEY)
     t = audit_time_off(run).select(*KEY, F.col("gap").alias("time_off_gap"))
     lv = audit_leave(run).select(*KEY, F.col("gap").alias("leave_gap"))
@@ -98,7 +100,8 @@ def landed_before(run: AttendanceRun, cut: dt.datetime) -> AttendanceRun:
                          inclusive_leave=run.inclusive_leave,
                          count_spanning_leave=run.count_spanning_leave,
                          merge_overlaps=run.merge_overlaps,
-                         clip_to_employment=run.clip_to_employment)
+                         clip_to_employment=run.clip_to_employment,
+                         shared_calendars=run.calendars)
 
 
 def late_landing_impact(run: AttendanceRun, cut: dt.datetime) -> DataFrame:
