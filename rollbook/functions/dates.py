@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # 'T00:00:00.000-07:00'; only the first ten characters count.
 REPORT_DATE_PATTERN = "yyyy-MM-dd"
 REPORT_DATE_WIDTH = 10
+# The shape the first ten characters must have; values are then read by Spark's native
+# string-to-date cast, which rejects impossible days (2023-02-29) like the pattern does.
+REPORT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c) -> Column:
@@ -21,10 +24,12 @@ def is_blank(c) -> Column:
 
 
 def parse_report_date(c) -> Column:
-    """The first ten characters read as yyyy-MM-dd; blank or unreadable text gives null."""
+    """The first ten characters read as yyyy-MM-dd; blank or unreadable text gives null.
+
+    Same result as `try_to_date(head, 'yyyy-MM-dd')`, without a date formatter per row.
+    """
     head = F.substring(_col(c), 1, REPORT_DATE_WIDTH)
-    return F.when(is_blank(c), F.lit(None).cast("date")).otherwise(
-        F.try_to_date(head, REPORT_DATE_PATTERN))
+    return F.when(head.rlike(REPORT_DATE_SHAPE), head.try_cast("date"))
 
 
 def unreadable_date(c) -> Column:
