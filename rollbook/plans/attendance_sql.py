@@ -167,8 +167,8 @@ terms AS (
 members AS (SELECT * FROM terms WHERE start_ordinal IS NOT NULL)"""
 
 LEAVE_CTES = f"""
-leaves AS (
-  SELECT DISTINCT worker_group.emp_id AS emp_id, worker.instance AS worker,
+leave_rows AS (
+  SELECT worker_group.emp_id AS emp_id, worker.instance AS worker,
          worker_group.company.instance AS company, last_day_of_work,
          {parsed('first_day')} AS first_day, estimated_last_day,
          {parsed('actual_last_day')} AS actual_last_day, total_days, units_requested,
@@ -178,6 +178,7 @@ leaves AS (
   FROM leave_entries
   WHERE NOT ({bad('first_day')} OR {bad('actual_last_day')})
 ),
+leaves AS (SELECT DISTINCT * FROM leave_rows),
 lv AS (
   SELECT DISTINCT l.* EXCLUDE (actual_last_day), coalesce(l.actual_last_day, DATE '{AS_OF}') AS last_day,
          b.fall_year, b.first_work_day, b.f_day, b.z_day, b.l_day, b.n_days

@@ -1,12 +1,15 @@
-"""Each attendance step agrees with its reference SQL, on the sf0.01 tables and the odd tables."""
+"""Each job agrees with its reference SQL, on the sf0.01 tables and the odd tables."""
 
 import pytest
 
 import compare
 from rollbook import jobs
-from rollbook.plans import attendance_sql
+from rollbook.operators import loads_sql
+from rollbook.plans import attendance_sql, audits_sql
+from rollbook.sources import reports_sql
 
-NAMES = sorted(n[:-4].lower() for n in dir(attendance_sql) if n.endswith("_SQL"))
+MODULES = (attendance_sql, audits_sql, reports_sql, loads_sql)
+QUERIES = {n[:-4].lower(): getattr(m, n) for m in MODULES for n in dir(m) if n.endswith("_SQL")}
 
 
 @pytest.fixture(scope="module")
@@ -15,9 +18,8 @@ def connections(sf001, odd):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, connections, which, name):
     folder, con = connections[which]
-    sql = getattr(attendance_sql, name.upper() + "_SQL")
-    report = compare.diff(getattr(jobs, name)(spark, folder), con, sql)
+    report = compare.diff(getattr(jobs, name)(spark, folder), con, QUERIES[name])
     assert report == "", report
