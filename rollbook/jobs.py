@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import academic_fall_year
+from rollbook.functions.dates import parse_report_date as date_expr
 from rollbook.functions.dates import school_year_label as label_expr
 from rollbook.functions.fields import close_open_leave as close_open_leave_expr
 from rollbook.functions.fields import leave_key as leave_key_expr
@@ -200,18 +201,24 @@ def close_open_leave(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
 # attendance steps
 
 def nearest_working_day(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
-    """Each distinct roster, leave and time-off date snapped to its company's nearest working day."""
+    """Each distinct roster, leave and time-off date snapped to its company's nearest working day.
+
+    Every date value is read on its own: an unreadable value is skipped without dropping
+    the other dates of its report row.
+    """
     run = _run(spark, folder, as_of, fall_year)
     i = run.inputs
-    roster = reports.roster_rows(i.roster_entries)
-    leaves = reports.leave_rows(i.leave_entries)
-    time_off = reports.time_off_rows(i.time_off_entries)
-    dates = (roster.select("company", F.col("hire_date").alias("input_date"))
-             .unionByName(roster.select("company", F.col("term_date").alias("input_date")))
-             .unionByName(roster.select("company", F.col("original_hire").alias("input_date")))
-             .unionByName(leaves.select("company", F.col("first_day").alias("input_date")))
-             .unionByName(leaves.select("company", F.col("actual_last_day").alias("input_date")))
-             .unionByName(time_off.select("company", F.col("time_off_date").alias("input_date"))))
+    r, lv = i.roster_entries, i.leave_entries
+    leave_company = F.col("worker_group.company.instance")
+    details = i.time_off_entries.select(F.col("company.descriptor").alias("company"),
+                                        F.explode("details.date").alias("day"))
+    dates = (r.select("company", date_expr("hire_date").alias("input_date"))
+             .unionByName(r.select("company", date_expr("term_date").alias("input_date")))
+             .unionByName(r.select("company", date_expr("original_hire").alias("input_date")))
+             .unionByName(lv.select(leave_company.alias("company"), date_expr("first_day").alias("input_date")))
+             .unionByName(lv.select(leave_company.alias("company"),
+                                    date_expr("actual_last_day").alias("input_date")))
+             .unionByName(details.select("company", date_expr("day").alias("input_date"))))
     return calendars.nearest_working_day(run.calendars, dates)
 
 

@@ -113,3 +113,23 @@ def test_year_functions(spark):
     rows = df.select(academic_fall_year("d").alias("a"), calendar_fall_year("d").alias("c")).collect()
     assert [r["a"] for r in rows] == [2023, 2024, 2024, 2024, 2024, 2024]
     assert [r["c"] for r in rows] == [2023, 2023, 2023, None, None, 2024]
+
+
+def test_nearest_day_reads_each_date_on_its_own(spark, tmp_path):
+    from rollbook import jobs
+    days = builders.weekdays(D(2023, 8, 14), D(2023, 9, 6))
+    scopes = spark.createDataFrame([("A", "XA", "membership", SCHOOL, None)], builders.SCOPES_DDL)
+    tables = {
+        "company_scopes": scopes,
+        "calendar_days": builders.membership_calendar(spark, SCHOOL, days),
+        # One row with an unreadable original hire next to a readable hire date.
+        "roster_entries": builders.roster(spark, [("E1", "A", "North", "0000-00-00", "2023-08-19", None)]),
+        "leave_entries": builders.leaves(spark, []),
+        "time_off_entries": builders.time_off(spark, []),
+        "instructional_days": spark.createDataFrame([], builders.INSTRUCTIONAL_DDL),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = jobs.nearest_working_day(spark, str(tmp_path), as_of=D(2023, 9, 2), fall_year=2023).collect()
+    assert [(r["input_date"], r["snapped"], r["distance_days"]) for r in rows] == [
+        (D(2023, 8, 19), D(2023, 8, 18), -1)]

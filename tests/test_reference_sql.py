@@ -4,11 +4,11 @@ import pytest
 
 import compare
 from rollbook import jobs
-from rollbook.operators import loads_sql
+from rollbook.operators import calendars_sql, loads_sql
 from rollbook.plans import attendance_sql, audits_sql
 from rollbook.sources import reports_sql
 
-MODULES = (attendance_sql, audits_sql, reports_sql, loads_sql)
+MODULES = (attendance_sql, audits_sql, reports_sql, loads_sql, calendars_sql)
 QUERIES = {n[:-4].lower(): getattr(m, n) for m in MODULES for n in dir(m) if n.endswith("_SQL")}
 
 
