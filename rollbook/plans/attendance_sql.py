@@ -370,3 +370,98 @@ FROM tiy t LEFT JOIN cal c ON c.company = t.company AND c.fall_year = t.fall_yea
 CALENDAR_CUTOFF_SQL = with_ctes(f"""
 SELECT company, fall_year, z_day, l_day, n_days, year(z_day) < {RUN_SPRING_YEAR} AS past_year
 FROM all_bounds""", "2021, 2022, 2023, 2024")
+
+# Totals counted only inside each employee's final span, for the clipped variant.
+CLIPPED_TOTALS_CTES = """
+ldays_c AS (
+  SELECT l.company, l.fall_year, l.emp_id,
+         CAST(coalesce(sum(CASE WHEN l.start_ordinal IS NOT NULL AND l.end_ordinal IS NOT NULL
+                   AND greatest(l.start_ordinal, m.start_ordinal) <= least(l.end_ordinal, m.end_ordinal)
+              THEN least(l.end_ordinal, m.end_ordinal) - greatest(l.start_ordinal, m.start_ordinal)
+                   + CASE WHEN greatest(l.start_ordinal, m.start_ordinal) = 1 THEN 1 ELSE 0 END END), 0)
+              AS INTEGER) AS leave_days
+  FROM lspans l JOIN members m ON m.company = l.company AND m.fall_year = l.fall_year AND m.emp_id = l.emp_id
+  GROUP BY l.company, l.fall_year, l.emp_id
+),
+tdays_c AS (
+  SELECT t.company, t.fall_year, t.emp_id, greatest(coalesce(sum(t.total_units), 0) / 8.0, 0) AS time_off_days
+  FROM tol t
+  JOIN cal c ON c.company = t.company AND c.fall_year = t.fall_year AND c.cal_date = t.time_off_date
+  JOIN members m ON m.company = t.company AND m.fall_year = t.fall_year AND m.emp_id = t.emp_id
+  WHERE c.ordinal BETWEEN m.start_ordinal AND m.end_ordinal
+  GROUP BY t.company, t.fall_year, t.emp_id
+)"""
+
+
+def variant_sql(select: str, *, inclusive_leave: bool = False, count_spanning_leave: bool = False,
+                clip_to_employment: bool = False) -> str:
+    """`with_ctes` with one of the opt-in corrections applied to its rules."""
+    leave = LEAVE_CTES
+    result = RESULT_CTES
+    extra = ""
+    if inclusive_leave:
+        leave = leave.replace("+ CASE WHEN start_ordinal = 1 THEN 1 ELSE 0 END END), 0)", "+ 1 END), 0)")
+    if count_spanning_leave:
+        leave = leave.replace(
+            f"    AND NOT (l.first_day < b.f_day AND coalesce(l.actual_last_day, DATE '{AS_OF}') > b.l_day)\n", "")
+    if clip_to_employment:
+        extra = "," + CLIPPED_TOTALS_CTES
+        result = result.replace("LEFT JOIN ldays ld", "LEFT JOIN ldays_c ld").replace(
+            "LEFT JOIN tdays td", "LEFT JOIN tdays_c td")
+    return ("WITH " + calendar_ctes(str(FALL_YEAR)).strip() + "," + ROSTER_CTES + "," + leave
+            + "," + TIME_OFF_CTES + extra + "," + result + "\n" + select)
+
+
+ATTENDANCE_INCLUSIVE_LEAVE_SQL = variant_sql(
+    "SELECT company, fall_year, emp_id, leave_days, attendance_days, attendance_pct FROM result",
+    inclusive_leave=True)
+
+ATTENDANCE_COUNT_SPANNING_LEAVE_SQL = variant_sql(
+    "SELECT company, fall_year, emp_id, leave_days, time_off_days, attendance_days, attendance_pct FROM result",
+    count_spanning_leave=True)
+
+ATTENDANCE_CLIPPED_TO_EMPLOYMENT_SQL = variant_sql(
+    "SELECT company, fall_year, emp_id, leave_days, time_off_days, attendance_days, attendance_pct FROM result",
+    clip_to_employment=True)
+
+MERGED_LEAVE_DAYS_SQL = with_ctes("""
+, r AS (SELECT company, fall_year, emp_id, start_ordinal AS s, end_ordinal AS e FROM lspans
+        WHERE start_ordinal IS NOT NULL AND end_ordinal IS NOT NULL),
+o AS (SELECT *, max(e) OVER (PARTITION BY company, fall_year, emp_id ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY company, fall_year, emp_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS piece FROM o),
+m AS (SELECT company, fall_year, emp_id, piece, min(s) AS s, max(e) AS e FROM g
+      GROUP BY company, fall_year, emp_id, piece),
+tot AS (SELECT company, fall_year, emp_id, sum(e - s + CASE WHEN s = 1 THEN 1 ELSE 0 END) AS ld, count(*) AS mr
+        FROM m GROUP BY company, fall_year, emp_id)
+SELECT p.company, p.fall_year, p.emp_id, CAST(coalesce(t.ld, 0) AS INTEGER) AS leave_days,
+       CAST(coalesce(t.mr, 0) AS INTEGER) AS merged_ranges
+FROM (SELECT DISTINCT company, fall_year, emp_id FROM lspans) p
+LEFT JOIN tot t ON t.company = p.company AND t.fall_year = p.fall_year AND t.emp_id = p.emp_id""")
+
+REPAIR_SPANS_SQL = with_ctes("""
+, r0 AS (
+  SELECT s.company, s.fall_year, s.emp_id, s.start_ordinal, s.end_ordinal, s.n_days,
+         CASE WHEN coalesce(s.hire_date >= s.f_day, false) THEN oh.ordinal ELSE 1 END AS hire_ord,
+         ot.ordinal AS term_ord
+  FROM spans s
+  LEFT JOIN rsnap sh ON sh.company = s.company AND sh.fall_year = s.fall_year AND sh.x = s.hire_date
+  LEFT JOIN cal oh ON oh.company = s.company AND oh.fall_year = s.fall_year AND oh.cal_date = sh.snapped
+                  AND sh.snapped <= s.l_day
+  LEFT JOIN rsnap st ON st.company = s.company AND st.fall_year = s.fall_year AND st.x = s.term_date
+  LEFT JOIN cal ot ON ot.company = s.company AND ot.fall_year = s.fall_year AND ot.cal_date = st.snapped
+                  AND st.snapped <= s.l_day
+),
+r1 AS (SELECT *, coalesce(start_ordinal, hire_ord, n_days) AS st2, coalesce(end_ordinal, term_ord, n_days) AS en2
+       FROM r0),
+r2 AS (SELECT *, CASE WHEN st2 > en2 THEN n_days ELSE en2 END AS en3 FROM r1)
+SELECT company, fall_year, emp_id, st2 AS start_ordinal, en3 AS end_ordinal,
+       NOT (start_ordinal IS NOT DISTINCT FROM st2 AND end_ordinal IS NOT DISTINCT FROM en3) AS repaired
+FROM r2""")
+
+PATCH_ROWS_SQL = with_ctes("""
+SELECT s.company, s.fall_year, s.emp_id, coalesce(t.hire_date, s.hire_date) AS hire_date,
+       coalesce(t.term_date, s.term_date) AS term_date, coalesce(t.start_ordinal, s.start_ordinal) AS start_ordinal,
+       coalesce(t.end_ordinal, s.end_ordinal) AS end_ordinal
+FROM spans s LEFT JOIN terms t ON t.company = s.company AND t.fall_year = s.fall_year AND t.emp_id = s.emp_id""")
