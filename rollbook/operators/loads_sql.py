@@ -6,7 +6,7 @@ flattened time off landed from the cut on; keys match with nulls equal to nulls.
 
 from __future__ import annotations
 
-from rollbook.plans.attendance_sql import parsed
+from rollbook.plans.attendance_sql import parsed, with_ctes
 from rollbook.settings import DEFAULT_CUT
 
 CUT = DEFAULT_CUT.isoformat(sep=" ")
@@ -40,3 +40,21 @@ joined AS (
 SELECT s.side, CAST(count(j.side) AS BIGINT) AS rows
 FROM (VALUES ('target_only'), ('incoming_only'), ('both')) s(side) LEFT JOIN joined j ON j.side = s.side
 GROUP BY s.side"""
+
+# Text columns of the attendance result, whose longest values the width check measures.
+_RESULT_TEXT = ("school_year", "emp_id", "company", "location", "worker", "title")
+_LONGEST = "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(coalesce(max(length({c})), 0) AS INTEGER) AS max_length FROM result"
+    for c in _RESULT_TEXT)
+
+VARCHAR_WIDTHS_SQL = with_ctes(f"""
+, m AS (
+  {_LONGEST}
+),
+t AS (SELECT DISTINCT column_name, char_max_length FROM target_columns
+      WHERE table_name = 'employee_attendance' AND data_type IN ('varchar', 'nvarchar'))
+SELECT t.column_name, t.char_max_length AS declared, m.max_length,
+       CASE WHEN t.char_max_length IS NULL OR t.char_max_length >= m.max_length THEN t.char_max_length
+            WHEN m.max_length = 0 THEN 150
+            ELSE CAST(ceil(m.max_length / 10.0) * 10 AS INTEGER) END AS new_width
+FROM t JOIN m ON m.column_name = t.column_name""")
