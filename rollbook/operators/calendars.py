@@ -39,31 +39,36 @@ def _years(fall_years: Iterable[int] | int) -> list[int]:
     return sorted({int(y) for y in fall_years})
 
 
-def membership_calendar(calendar_days: DataFrame, fall_years, school_id: int | None = None) -> DataFrame:
-    """Distinct membership days (membership_value = 1) per school and fall year."""
+def membership_calendar(calendar_days: DataFrame, fall_years, school_id: int | None = None,
+                        distinct: bool = True) -> DataFrame:
+    """Membership days (membership_value = 1) per school and fall year, each once unless
+    `distinct` is off (for callers that de-duplicate later anyway)."""
     years = _years(fall_years)
     days = calendar_days.where((F.col("membership_value") == 1)
                                & _year_range_filter(F.col("date_value"), years))
     if school_id is not None:
         days = days.where(F.col("school_id") == F.lit(school_id).cast("bigint"))
     days = days.select("school_id", F.to_date("date_value").alias("cal_date"))
-    return (days.withColumn("fall_year", calendar_fall_year("cal_date"))
+    days = (days.withColumn("fall_year", calendar_fall_year("cal_date"))
             .where(F.col("fall_year").isin(years))
-            .select("school_id", "fall_year", "cal_date").distinct())
+            .select("school_id", "fall_year", "cal_date"))
+    return days.distinct() if distinct else days
 
 
 def instructional_calendar(instructional_days: DataFrame, fall_years,
-                           district_code: str | None = None) -> DataFrame:
-    """Distinct days of type exactly 'Instructional' per district and fall year."""
+                           district_code: str | None = None, distinct: bool = True) -> DataFrame:
+    """Days of type exactly 'Instructional' per district and fall year, each once unless
+    `distinct` is off."""
     years = _years(fall_years)
     days = instructional_days.where((F.col("student_cal_date_type") == "Instructional")
                                     & _year_range_filter(F.col("student_cal_date"), years))
     if district_code is not None:
         days = days.where(F.col("district_code") == district_code)
     days = days.select("district_code", F.to_date("student_cal_date").alias("cal_date"))
-    return (days.withColumn("fall_year", calendar_fall_year("cal_date"))
+    days = (days.withColumn("fall_year", calendar_fall_year("cal_date"))
             .where(F.col("fall_year").isin(years))
-            .select("district_code", "fall_year", "cal_date").distinct())
+            .select("district_code", "fall_year", "cal_date"))
+    return days.distinct() if distinct else days
 
 
 def scope_calendar(company_scopes: DataFrame, calendar_days: DataFrame,
@@ -75,11 +80,12 @@ def scope_calendar(company_scopes: DataFrame, calendar_days: DataFrame,
     years = _years(fall_years)
     scopes = company_scopes.select("company", "calendar_source", "school_id", "district_code")
     by_school = (scopes.where(F.col("calendar_source") == "membership")
-                 .join(membership_calendar(calendar_days, years), "school_id")
+                 .join(membership_calendar(calendar_days, years, distinct=False), "school_id")
                  .select("company", "fall_year", "cal_date"))
     by_district = (scopes.where(F.col("calendar_source") == "instructional")
-                   .join(instructional_calendar(instructional_days, years), "district_code")
+                   .join(instructional_calendar(instructional_days, years, distinct=False), "district_code")
                    .select("company", "fall_year", "cal_date"))
+    # One de-duplication for both sources (the day-type calendar repeats rows).
     days = by_school.unionByName(by_district).distinct()
     order = Window.partitionBy(*SCOPE).orderBy("cal_date")
     return days.withColumn("ordinal", F.row_number().over(order).cast("int"))
@@ -184,7 +190,7 @@ def build_calendars(company_scopes: DataFrame, calendar_days: DataFrame,
                     company_count: int) -> Calendars:
     """Calendars and bounds of every company for the given fall years."""
     years = _years(fall_years)
-    calendar = materialize(scope_calendar(company_scopes, calendar_days, instructional_days, years))
+    calendar = scope_calendar(company_scopes, calendar_days, instructional_days, years)
     bounds = materialize(scope_bounds(calendar, as_of))
     return Calendars(calendar, bounds, company_count * len(years))
 
