@@ -50,20 +50,30 @@ def calendar_ordinals(spark: SparkSession, folder: str, fall_years=BACKFILL_FALL
                                     fall_years).select("company", "fall_year", "cal_date", "ordinal")
 
 
-def membership_calendar(spark: SparkSession, folder: str, school_id: int = 410007,
+def membership_calendar(spark: SparkSession, folder: str, school_id: int | None = None,
                         fall_year: int | None = None) -> DataFrame:
-    """One school's membership days in a school year."""
-    year = fall_year if fall_year is not None else _run(spark, folder).fall_years[0]
-    return calendars.membership_calendar(Inputs(spark, folder).calendar_days, year, school_id).select(
-        "school_id", "cal_date")
+    """One school's membership days in a school year; without a school, the days of every
+    school that a company's calendar uses. The school year defaults to the run date's."""
+    i = Inputs(spark, folder)
+    year = fall_year if fall_year is not None else fall_year_of(DEFAULT_AS_OF)
+    days = calendars.membership_calendar(i.calendar_days, year, school_id)
+    if school_id is None:
+        used = i.company_scopes.where(F.col("calendar_source") == "membership").select("school_id")
+        days = days.join(used.distinct(), "school_id", "left_semi")
+    return days.select("school_id", "cal_date")
 
 
-def instructional_calendar(spark: SparkSession, folder: str, district_code: str = "KPC",
+def instructional_calendar(spark: SparkSession, folder: str, district_code: str | None = None,
                            fall_year: int | None = None) -> DataFrame:
-    """One district's instructional days in a school year, each date once."""
-    year = fall_year if fall_year is not None else _run(spark, folder).fall_years[0]
-    return calendars.instructional_calendar(Inputs(spark, folder).instructional_days, year,
-                                            district_code).select("district_code", "cal_date")
+    """One district's instructional days in a school year, each date once; without a district,
+    those of every district that a company's calendar uses."""
+    i = Inputs(spark, folder)
+    year = fall_year if fall_year is not None else fall_year_of(DEFAULT_AS_OF)
+    days = calendars.instructional_calendar(i.instructional_days, year, district_code)
+    if district_code is None:
+        used = i.company_scopes.where(F.col("calendar_source") == "instructional").select("district_code")
+        days = days.join(used.distinct(), "district_code", "left_semi")
+    return days.select("district_code", "cal_date")
 
 
 def calendar_bounds(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
@@ -158,18 +168,24 @@ def academic_year(spark: SparkSession, folder: str) -> DataFrame:
                        label_expr(fall, fall + 1).alias("label"))
 
 
-def company_filter(spark: SparkSession, folder: str,
-                   companies=("Brightwater Charter Network", "Foxglove Académies")) -> DataFrame:
-    """Rows of the chosen companies in the three flattened reports."""
+def company_filter(spark: SparkSession, folder: str, companies=None) -> DataFrame:
+    """Rows of the chosen companies in the three flattened reports.
+
+    Names match exactly; an empty list keeps nothing. Without a list, the companies in
+    company_scopes are kept, which drops report rows of companies the job does not cover.
+    """
     i = Inputs(spark, folder)
-    names = [str(c) for c in companies]
     parts = [("roster", reports.flatten_roster(i.roster_entries)),
              ("leaves", reports.flatten_leaves(i.leave_entries)),
              ("time_off", reports.explode_time_off(i.time_off_entries))]
     out = None
     for name, df in parts:
-        rows = df.where(F.col("company").isin(names) if names else F.lit(False)).select(
-            F.lit(name).alias("report"), "company", "emp_id")
+        if companies is None:
+            kept = df.join(i.company_scopes.select("company").distinct(), "company", "left_semi")
+        else:
+            names = [str(c) for c in companies]
+            kept = df.where(F.col("company").isin(names) if names else F.lit(False))
+        rows = kept.select(F.lit(name).alias("report"), "company", "emp_id")
         out = rows if out is None else out.unionByName(rows)
     return out
 

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from rollbook.plans.attendance_sql import FALL_YEAR, calendar_ctes, parsed
 
-# The school and district the single-calendar jobs read by default.
-SCHOOL_ID = 410007
-DISTRICT_CODE = "KPC"
 _START = f"DATE '{FALL_YEAR}-08-01'"
 _END = f"DATE '{FALL_YEAR + 1}-07-01'"
 
 MEMBERSHIP_CALENDAR_SQL = f"""
 SELECT DISTINCT school_id, CAST(date_value AS DATE) AS cal_date FROM calendar_days
-WHERE school_id = {SCHOOL_ID} AND membership_value = 1
+WHERE school_id IN (SELECT school_id FROM company_scopes WHERE calendar_source = 'membership')
+  AND membership_value = 1
   AND CAST(date_value AS DATE) > {_START} AND CAST(date_value AS DATE) <= {_END}"""
 
 INSTRUCTIONAL_CALENDAR_SQL = f"""
 SELECT DISTINCT district_code, CAST(student_cal_date AS DATE) AS cal_date FROM instructional_days
-WHERE district_code = '{DISTRICT_CODE}' AND student_cal_date_type = 'Instructional'
+WHERE district_code IN (SELECT district_code FROM company_scopes WHERE calendar_source = 'instructional')
+  AND student_cal_date_type = 'Instructional'
   AND CAST(student_cal_date AS DATE) > {_START} AND CAST(student_cal_date AS DATE) <= {_END}"""
 
 SCHOOL_YEAR_LABEL_SQL = "WITH " + calendar_ctes("2021, 2022, 2023, 2024").strip() + """

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from rollbook.plans.attendance_sql import AS_OF, bad, parsed, with_ctes
 
-# Companies that the company filter job keeps by default.
-FILTERED_COMPANIES = ("Brightwater Charter Network", "Foxglove Académies")
+# Without a list of names, the company filter keeps the companies the job covers.
+FILTERED_COMPANIES = "(SELECT company FROM company_scopes)"
 
 _ROSTER_FLAT = """(SELECT DISTINCT report_date, worker_status, emp_id, worker, last_name, first_name, company,
         location, title, employee_type, time_type, hire_date, term_date, original_hire FROM roster)"""

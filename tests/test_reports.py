@@ -75,3 +75,22 @@ def test_flatten_is_independent_of_row_order_and_partitions(spark):
     a = sorted(map(tuple, reports.explode_time_off(entries).collect()))
     b = sorted(map(tuple, reports.explode_time_off(entries.repartition(7).orderBy(F.rand(3))).collect()))
     assert a == b
+
+
+def test_company_filter_matches_names_exactly(spark, tmp_path):
+    from rollbook import jobs
+    tables = {
+        "roster_entries": builders.roster(spark, [("E1", "Académie A", "N", "2019-08-01", "2019-08-01", None),
+                                                  ("E2", "academie a", "N", "2019-08-01", "2019-08-01", None)]),
+        "leave_entries": builders.leaves(spark, [("E1", "Académie A", "2023-08-21", None)]),
+        "time_off_entries": builders.time_off(spark, [("E3", "Other", [("2023-09-05", 8)])]),
+        "company_scopes": spark.createDataFrame([("Académie A", "XA", "membership", 1, None)], builders.SCOPES_DDL),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    got = sorted(map(tuple, jobs.company_filter(spark, folder, ["Académie A"]).collect()))
+    assert got == [("leaves", "Académie A", "E1"), ("roster", "Académie A", "E1")]
+    assert jobs.company_filter(spark, folder, []).count() == 0
+    assert jobs.company_filter(spark, folder, ["Nobody"]).count() == 0
+    assert sorted(map(tuple, jobs.company_filter(spark, folder).collect())) == got
