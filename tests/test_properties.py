@@ -79,3 +79,13 @@ def test_union_distinct_of_a_set_with_itself_is_the_set(spark, sf001):
     twice = jobs.union_distinct(spark, sf001, fall_years=(2024, 2024))
     once = jobs.dropped_employees(spark, sf001, fall_year=2024).select(*twice.columns).distinct()
     assert _rows(twice) == _rows(once)
+
+
+def test_outside_rows_and_flagged_rows_partition_the_year(spark, sf001):
+    in_year = jobs.time_off_in_year(spark, sf001)
+    outside = jobs.time_off_outside_leave(spark, sf001)
+    flagged = (jobs.leave_time_off_pairs(spark, sf001).where("during")
+               .select(*KEY, "time_off_date").distinct())
+    inside = in_year.join(flagged, KEY + ["time_off_date"], "left_semi")
+    assert outside.count() + inside.count() == in_year.count()
+    assert _rows(outside.unionByName(inside)) == _rows(in_year)
