@@ -99,7 +99,9 @@ class AttendanceRun:
     # leaves
     @cached_property
     def leaves(self) -> DataFrame:
-        return reports.flatten_leaves(self.inputs.leave_entries)
+        """Flattened leave rows, not yet de-duplicated: leave_spans removes repeats once,
+        after closing open leaves, which also merges rows that are equal before closing."""
+        return reports.leave_rows(self.inputs.leave_entries).select(*reports.LEAVE_COLUMNS)
 
     @cached_property
     def leave_spans(self) -> DataFrame:
