@@ -6,7 +6,7 @@ years, whose rows do not depend on each other.
 
 from __future__ import annotations
 
-from rollbook.plans.attendance_sql import calendar_ctes, with_ctes
+from rollbook.plans.attendance_sql import AS_OF, EMPLOYEE_ATTENDANCE_SQL, calendar_ctes, with_ctes
 
 BACKFILL_YEARS = "2021, 2022, 2023, 2024"
 
@@ -70,3 +70,34 @@ SELECT company, fall_year, emp_id, period1_days, period2_days, period3_days,
        time_off_days,
        round_even(greatest(period1_days + period2_days + period3_days, 0) * 100, 0) / 100 - time_off_days AS gap
 FROM p""")
+
+
+def landed_before(sql: str, cut: str) -> str:
+    """The same statement over the report rows landed before `cut`."""
+    for table in ("roster_entries", "leave_entries", "time_off_entries"):
+        sql = sql.replace(f"FROM {table}",
+                          f"FROM (SELECT * FROM {table} WHERE landed_at < TIMESTAMP '{cut}') AS {table}")
+    return sql
+
+
+# The late-landing cut defaults to midnight of the run date.
+LATE_LANDING_CUT = f"{AS_OF} 00:00:00"
+
+LATE_LANDING_IMPACT_SQL = f"""
+SELECT coalesce(b.company, a.company) AS company, coalesce(b.fall_year, a.fall_year) AS fall_year,
+       coalesce(b.emp_id, a.emp_id) AS emp_id, b.attendance_pct AS pct_before, a.attendance_pct AS pct_after,
+       b.time_off_days AS time_off_before, a.time_off_days AS time_off_after
+FROM ({landed_before(EMPLOYEE_ATTENDANCE_SQL, LATE_LANDING_CUT)}) b
+FULL OUTER JOIN ({EMPLOYEE_ATTENDANCE_SQL}) a
+  ON a.company = b.company AND a.fall_year = b.fall_year AND a.emp_id = b.emp_id
+WHERE b.emp_id IS NULL OR a.emp_id IS NULL
+   OR b.leave_days IS DISTINCT FROM a.leave_days OR b.time_off_days IS DISTINCT FROM a.time_off_days
+   OR b.membership_days IS DISTINCT FROM a.membership_days OR b.attendance_pct IS DISTINCT FROM a.attendance_pct"""
+
+ATTENDANCE_ACCURACY_REVIEW_SQL = f"""
+SELECT r.company, r.fall_year, r.emp_id, coalesce(t.gap, 0.0) AS time_off_gap,
+       CAST(coalesce(l.gap, 0) AS INTEGER) AS leave_gap, y.emp_id IS NOT NULL AS in_three_years
+FROM ({EMPLOYEE_ATTENDANCE_SQL}) r
+LEFT JOIN ({AUDIT_TIME_OFF_SQL}) t ON t.company = r.company AND t.fall_year = r.fall_year AND t.emp_id = r.emp_id
+LEFT JOIN ({AUDIT_LEAVE_SQL}) l ON l.company = r.company AND l.fall_year = r.fall_year AND l.emp_id = r.emp_id
+LEFT JOIN ({YEAR_OVER_YEAR_SQL}) y ON y.company = r.company AND y.emp_id = r.emp_id"""
