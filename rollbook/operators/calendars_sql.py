@@ -43,3 +43,19 @@ SELECT q.company, q.fall_year, q.x AS input_date, c.cal_date AS snapped,
 FROM q JOIN cal c ON c.company = q.company AND c.fall_year = q.fall_year
 QUALIFY row_number() OVER (PARTITION BY q.company, q.fall_year, q.x
         ORDER BY abs(date_diff('day', q.x, c.cal_date)), c.cal_date DESC) = 1"""
+
+_FALL = """CASE WHEN month(d) > 8 OR (month(d) = 8 AND day(d) >= 2) THEN year(d)
+                WHEN month(d) < 7 OR (month(d) = 7 AND day(d) = 1) THEN year(d) - 1 END"""
+
+SQL_SCAN_SQL = f"""
+SELECT calendar_source, calendar_key, CAST(fall_year AS INTEGER) AS fall_year, d AS cal_date FROM (
+  SELECT 'membership' AS calendar_source, CAST(school_id AS VARCHAR) AS calendar_key, d, {_FALL} AS fall_year
+  FROM (SELECT DISTINCT school_id, CAST(date_value AS DATE) AS d FROM calendar_days
+        WHERE membership_value = 1
+          AND school_id IN (SELECT school_id FROM company_scopes WHERE calendar_source = 'membership'))
+  UNION ALL
+  SELECT 'instructional', district_code, d, {_FALL}
+  FROM (SELECT DISTINCT district_code, CAST(student_cal_date AS DATE) AS d FROM instructional_days
+        WHERE student_cal_date_type = 'Instructional'
+          AND district_code IN (SELECT district_code FROM company_scopes WHERE calendar_source = 'instructional'))
+) WHERE fall_year BETWEEN 2021 AND 2024"""

@@ -11,7 +11,7 @@ from rollbook.settings import DEFAULT_CUT
 
 CUT = DEFAULT_CUT.isoformat(sep=" ")
 
-_SIDES = f"""
+SIDES_CTES = f"""
 e AS (SELECT *, unnest(details) AS d FROM time_off_entries),
 flat AS (
   SELECT DISTINCT landed_at < TIMESTAMP '{CUT}' AS early,
@@ -24,18 +24,18 @@ flat AS (
 target AS (SELECT * FROM flat WHERE early),
 incoming AS (SELECT * FROM flat WHERE NOT early)"""
 
-_SAME_KEY = """t.emp_id IS NOT DISTINCT FROM i.emp_id AND t.time_off_date IS NOT DISTINCT FROM i.time_off_date
+SAME_KEY = """t.emp_id IS NOT DISTINCT FROM i.emp_id AND t.time_off_date IS NOT DISTINCT FROM i.time_off_date
       AND t.time_off_type IS NOT DISTINCT FROM i.time_off_type AND t.total_units IS NOT DISTINCT FROM i.total_units"""
 
-NEW_RECORDS_SQL = f"""WITH {_SIDES.strip()}
+NEW_RECORDS_SQL = f"""WITH {SIDES_CTES.strip()}
 SELECT i.emp_id, i.company, i.time_off_date, i.time_off_type, i.total_units FROM incoming i
-WHERE NOT EXISTS (SELECT 1 FROM target t WHERE {_SAME_KEY})"""
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE {SAME_KEY})"""
 
-MERGE_COUNTS_SQL = f"""WITH {_SIDES.strip()},
+MERGE_COUNTS_SQL = f"""WITH {SIDES_CTES.strip()},
 joined AS (
   SELECT CASE WHEN i.early IS NULL THEN 'target_only'
               WHEN t.early IS NULL THEN 'incoming_only' ELSE 'both' END AS side
-  FROM target t FULL OUTER JOIN incoming i ON {_SAME_KEY}
+  FROM target t FULL OUTER JOIN incoming i ON {SAME_KEY}
 )
 SELECT s.side, CAST(count(j.side) AS BIGINT) AS rows
 FROM (VALUES ('target_only'), ('incoming_only'), ('both')) s(side) LEFT JOIN joined j ON j.side = s.side

@@ -101,3 +101,17 @@ FROM ({EMPLOYEE_ATTENDANCE_SQL}) r
 LEFT JOIN ({AUDIT_TIME_OFF_SQL}) t ON t.company = r.company AND t.fall_year = r.fall_year AND t.emp_id = r.emp_id
 LEFT JOIN ({AUDIT_LEAVE_SQL}) l ON l.company = r.company AND l.fall_year = r.fall_year AND l.emp_id = r.emp_id
 LEFT JOIN ({YEAR_OVER_YEAR_SQL}) y ON y.company = r.company AND y.emp_id = r.emp_id"""
+
+ATTENDANCE_WEEKLY_REFRESH_SQL = EMPLOYEE_ATTENDANCE_SQL
+
+DROPPED_EMPLOYEE_AUDIT_ACCUMULATE_SQL = with_ctes("""
+SELECT DISTINCT school_year, company, fall_year, emp_id, worker, original_hire, hire_date, term_date,
+       start_ordinal, end_ordinal FROM (
+  SELECT school_year, company, fall_year, emp_id, worker, original_hire, hire_date, term_date, start_ordinal,
+         end_ordinal
+  FROM spans WHERE NOT (original_hire < z_day)
+  UNION ALL
+  SELECT a.school_year, a.company, a.fall_year, a.emp_id, a.worker, a.original_hire, a.hire_date, a.term_date,
+         NULL, NULL
+  FROM latest_all a WHERE NOT EXISTS (
+    SELECT 1 FROM spans s WHERE s.company = a.company AND s.fall_year = a.fall_year AND s.emp_id = a.emp_id))""")
