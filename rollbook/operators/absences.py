@@ -159,14 +159,25 @@ def time_off_outside_leave(in_year: DataFrame, spans: DataFrame) -> DataFrame:
     return _null_safe_join(in_year, covered, DAY_KEY, "left_anti")
 
 
-def leave_time_off_pairs(in_year: DataFrame, spans: DataFrame) -> DataFrame:
+# Buckets that one employee's time-off rows are spread over when paired with their leaves.
+PAIR_SALTS = 32
+
+
+def leave_time_off_pairs(in_year: DataFrame, spans: DataFrame, salts: int = PAIR_SALTS) -> DataFrame:
     """Each leave span of an employee paired with each of their time-off details of the year.
 
     `during` flags a detail dated inside the span. The output grows as leaves times
-    details per employee; employees without leaves contribute nothing.
+    details per employee; employees without leaves contribute nothing. The join is salted:
+    each detail gets a bucket from a hash of its content and each leave span is repeated
+    once per bucket, so an employee holding a large share of all details is paired by many
+    tasks instead of one.
     """
-    leaves = spans.select(*KEY, "span_first", "span_last")
-    pairs = leaves.join(in_year.select(*KEY, "time_off_date", "total_units"), list(KEY))
+    leaves = spans.select(*KEY, "span_first", "span_last").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    details = in_year.select(*KEY, "time_off_date", "total_units")
+    details = details.withColumn(
+        "_salt", F.pmod(F.xxhash64(*details.columns), F.lit(salts)).cast("int"))
+    pairs = leaves.join(details, list(KEY) + ["_salt"]).drop("_salt")
     during = F.coalesce((F.col("time_off_date") >= F.col("span_first"))
                         & (F.col("time_off_date") <= F.col("span_last")), F.lit(False))
     return pairs.withColumn("during", during)
