@@ -94,3 +94,19 @@ def test_company_filter_matches_names_exactly(spark, tmp_path):
     assert jobs.company_filter(spark, folder, []).count() == 0
     assert jobs.company_filter(spark, folder, ["Nobody"]).count() == 0
     assert sorted(map(tuple, jobs.company_filter(spark, folder).collect())) == got
+
+
+def test_date_reading_equals_the_formatter_definition_on_random_text(spark):
+    import random
+    rnd = random.Random(5)
+    alphabet = "0123456789-T:+ "
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(3000)]
+    for _ in range(3000):
+        y, m, d = rnd.randint(0, 9999), rnd.randint(0, 13), rnd.randint(0, 32)
+        texts.append(f"{y:04d}-{m:02d}-{d:02d}" + rnd.choice(["", "-08:00", "T00:00:00.000-07:00", " ", "x"]))
+    texts += ["0000-01-01", "0001-01-01", "9999-12-31", "2024-02-29", "2023-02-29", "1900-02-29"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    head = F.substring("t", 1, 10)
+    reference = F.when(F.trim("t") == "", F.lit(None).cast("date")).otherwise(F.try_to_date(head, "yyyy-MM-dd"))
+    differ = df.where(~parse_report_date("t").eqNullSafe(reference))
+    assert differ.count() == 0, differ.limit(10).collect()
