@@ -137,3 +137,41 @@ def test_union_distinct_by_name(spark):
     out = a.unionByName(b, allowMissingColumns=True).distinct()
     assert sorted(map(tuple, out.select("emp_id", "n").collect())) == [("E1", 1), ("E2", 2)]
     assert out.where(F.col("emp_id") == "E1").count() == 1
+
+
+def test_conformed_result_follows_the_catalog(spark, sf001):
+    from rollbook import jobs
+    out = jobs.conform_to_target(spark, sf001)
+    catalog = (spark.read.parquet(f"{sf001}/target_columns.parquet")
+               .where(F.col("table_name") == "employee_attendance")
+               .select("column_name", "data_type", "ordinal_position").distinct()
+               .orderBy("ordinal_position").collect())
+    assert out.columns == [r["column_name"] for r in catalog]
+    for r in catalog:
+        assert out.schema[r["column_name"]].dataType.simpleString() == loads.TYPE_MAP[r["data_type"]]
+    assert out.count() == jobs.employee_attendance(spark, sf001).count()
+    assert out.where(F.col("last_update") != "2025-03-15").count() == 0
+
+
+def test_published_table_reads_back_as_the_conformed_rows(spark, sf001):
+    from rollbook import jobs
+    published = jobs.typed_result_publish(spark, sf001)
+    conformed = jobs.conform_to_target(spark, sf001)
+    assert published.columns == conformed.columns
+    assert Counter(map(tuple, published.collect())) == Counter(map(tuple, conformed.collect()))
+
+
+def test_failed_refresh_logs_the_failure_and_reraises(spark, folder):
+    import builders
+    from rollbook.plans.refresh import RefreshPaths, weekly_refresh
+    # A scope table without its calendar columns makes the run fail while planning.
+    broken = spark.createDataFrame([("A",)], "company string")
+    inputs = builders.inputs(spark, company_scopes=broken,
+                             roster_entries=builders.roster(spark, [("E1", "A", "N", "2019-08-01", "2019-08-01", None)]))
+    paths = RefreshPaths.under(f"{folder}/refresh")
+    with pytest.raises(Exception):
+        weekly_refresh(inputs, paths, dt.date(2023, 9, 2))
+    rows = spark.read.parquet(paths.run_log).collect()
+    assert [(r["process_name"], r["success_failure"], r["rows_written"]) for r in rows] == [
+        ("attendance_weekly", "Failure", None)]
+    assert sinks.read_or_none(spark, paths.attendance) is None
