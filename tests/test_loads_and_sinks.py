@@ -175,3 +175,22 @@ def test_failed_refresh_logs_the_failure_and_reraises(spark, folder):
     assert [(r["process_name"], r["success_failure"], r["rows_written"]) for r in rows] == [
         ("attendance_weekly", "Failure", None)]
     assert sinks.read_or_none(spark, paths.attendance) is None
+
+
+def test_refresh_rerun_is_stable_and_leaves_other_years(spark, data_root, folder):
+    from rollbook import jobs
+    small = f"{data_root}/sf0.001"
+    out = f"{folder}/published"
+    first = _rows_of(jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2024, 3, 15), output=out))
+    jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2025, 3, 15), output=out)
+    again = jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2025, 3, 15), output=out)
+    table = spark.read.parquet(f"{out}/attendance")
+    assert _rows_of(table.where(F.col("fall_year") == 2023).select(*again.columns)) == first
+    assert _rows_of(table.where(F.col("fall_year") == 2024).select(*again.columns)) == _rows_of(again)
+    assert _rows_of(again) == _rows_of(jobs.employee_attendance(spark, small, as_of=dt.date(2025, 3, 15)))
+    log = spark.read.parquet(f"{out}/run_log").orderBy("run_id").collect()
+    assert [r["success_failure"] for r in log] == ["Success"] * 3
+
+
+def _rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
