@@ -12,6 +12,7 @@ covering the whole year; `merge_overlaps` merges overlapping leaves before count
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -120,7 +121,10 @@ class AttendanceRun:
     # time off
     @cached_property
     def time_off(self) -> DataFrame:
-        return reports.time_off_rows(self.inputs.time_off_entries)
+        """Time-off details of the run's school years only: every calendar day of a fall year
+        lies in (1 Aug, 1 Jul], so details outside that span are dropped before exploding."""
+        span = (dt.date(self.fall_years[0], 8, 1), dt.date(self.fall_years[-1] + 1, 7, 1))
+        return reports.time_off_rows(self.inputs.time_off_entries, day_range=span)
 
     @cached_property
     def time_off_in_year(self) -> DataFrame:

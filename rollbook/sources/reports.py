@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import parse_report_date, unreadable_date
+from rollbook.functions.dates import REPORT_DATE_WIDTH, parse_report_date, unreadable_date
 from rollbook.functions.fields import nested_value
 
 LANDING_COLUMNS = ("source_file", "landed_at")
@@ -84,12 +84,24 @@ def flatten_leaves(leave_entries: DataFrame) -> DataFrame:
     return leave_rows(leave_entries).select(*LEAVE_COLUMNS).distinct()
 
 
-def time_off_rows(time_off_entries: DataFrame) -> DataFrame:
+def time_off_rows(time_off_entries: DataFrame, day_range: tuple | None = None) -> DataFrame:
     """One typed row per readable time-off detail, with the worker's fields repeated.
 
     Entries with an empty or null detail list give no rows. Not de-duplicated, and the
-    landing columns are kept.
+    landing columns are kept. With `day_range` (first, last dates), details dated outside
+    it are dropped from each entry's list before it is exploded: a readable date's
+    'yyyy-MM-dd' text sorts like the date, and unreadable texts give no row either way, so
+    callers that only need those days skip exploding and parsing the rest.
     """
+    detail_list = F.col("details")
+    if day_range is not None:
+        lo, hi = (d.isoformat() for d in day_range)
+
+        def in_range(d: Column) -> Column:
+            head = F.substring(d["date"], 1, REPORT_DATE_WIDTH)
+            return (head >= F.lit(lo)) & (head <= F.lit(hi))
+
+        detail_list = F.filter("details", in_range)
     details = time_off_entries.select(
         "source_file", "landed_at",
         F.col("worker.descriptor").alias("worker"),
@@ -99,7 +111,7 @@ def time_off_rows(time_off_entries: DataFrame) -> DataFrame:
         F.col("job_profile.descriptor").alias("job_profile"),
         F.col("company.descriptor").alias("company"),
         F.col("location.descriptor").alias("location"),
-        F.explode("details").alias("detail"),
+        F.explode(detail_list).alias("detail"),
         "sum_of_hours",
     )
     return details.select(

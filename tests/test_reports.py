@@ -110,3 +110,11 @@ def test_date_reading_equals_the_formatter_definition_on_random_text(spark):
     reference = F.when(F.trim("t") == "", F.lit(None).cast("date")).otherwise(F.try_to_date(head, "yyyy-MM-dd"))
     differ = df.where(~parse_report_date("t").eqNullSafe(reference))
     assert differ.count() == 0, differ.limit(10).collect()
+
+
+def test_day_range_pruning_equals_filtering_after_explode(spark, sf001):
+    entries = spark.read.parquet(f"{sf001}/time_off_entries.parquet")
+    span = (D(2023, 8, 1), D(2024, 7, 1))
+    pruned = reports.time_off_rows(entries, day_range=span).drop("landed_at", "source_file")
+    full = reports.time_off_rows(entries).where(F.col("time_off_date").between(*span)).drop("landed_at", "source_file")
+    assert sorted(map(tuple, pruned.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
