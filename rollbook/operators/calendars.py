@@ -85,8 +85,9 @@ def scope_calendar(company_scopes: DataFrame, calendar_days: DataFrame,
     by_district = (scopes.where(F.col("calendar_source") == "instructional")
                    .join(instructional_calendar(instructional_days, years, distinct=False), "district_code")
                    .select("company", "fall_year", "cal_date"))
-    # One de-duplication for both sources (the day-type calendar repeats rows).
-    days = by_school.unionByName(by_district).distinct()
+    # One de-duplication for both sources (the day-type calendar repeats rows). Partitioning
+    # by scope first serves both the de-duplication and the numbering window: one shuffle.
+    days = by_school.unionByName(by_district).repartition(*SCOPE).distinct()
     order = Window.partitionBy(*SCOPE).orderBy("cal_date")
     return days.withColumn("ordinal", F.row_number().over(order).cast("int"))
 
