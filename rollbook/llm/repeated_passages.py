@@ -11,8 +11,8 @@ of the corpus would cost many times its size, so suffixes are compared where the
    fingerprint of their first LENGTH bytes, scanned against the sorted levels that earlier
    batches left, and merged into them; levels of equal size merge, so that each suffix is
    merged only a logarithmic number of times.
-3. Anchors with very many different contexts deal their suffixes out by fingerprint instead,
-   so that no partition gets them all.
+3. Anchors with very many different contexts deal their suffixes out by distance to the anchor
+   and by fingerprint instead, so that no partition gets them all.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ LENGTH = 400
 SEED = 32
 # Different contexts of one anchor that a single partition compares.
 CONTEXTS = 128
-# Parts that suffixes of crowded anchors are dealt to.
-PARTS = 256
+# Suffixes of crowded anchors are dealt out by their distance to the anchor, in steps of STEP,
+# and those of each step by fingerprint, so that CROWD contexts at most meet in one part.
+STEP = 64
+CROWD = 8192
 # Buckets of the filter that keeps unaffected texts out of the shuffle: at most so many rows are broadcast.
 FILTER_BUCKETS = 1 << 20
 
@@ -130,7 +132,7 @@ class SuffixLevels:
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
         first = np.ones(len(doc), dtype=bool)
-        first[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+        first[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)
         at = np.flatnonzero(first)
         last = np.append(at[1:], len(doc)) - 1 if len(doc) else at
         return pd.DataFrame({"doc": doc[at], "a": start[at], "b": start[last] + LENGTH})
@@ -152,13 +154,19 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc, text, wanted in zip(part["doc"], part["text"], part["wanted"], strict=True):
                 data = _bytes(text)
                 for w in wanted:
-                    (packed if w["crowded"] else rows).append((w["seed"], doc, w["lo"], w["at"] - w["lo"], data[w["lo"]:w["hi"] + LENGTH]))
+                    piece = (w["seed"], doc, w["lo"], w["at"] - w["lo"], data[w["lo"]:w["hi"] + LENGTH])
+                    if w["kinds"] > CONTEXTS:
+                        packed.append((*piece, -(-w["kinds"] // CROWD)))
+                    else:
+                        rows.append(piece)
             yield pd.DataFrame(rows, columns=["key", "doc", "lo", "offset", "data"]).assign(packed=False)
             for i in range(0, len(packed), 2048):
-                seed, doc, lo, offset, pieces = zip(*packed[i:i + 2048], strict=True)
-                prints, piece, start = suffix_fingerprints(list(pieces), np.array(seed, np.int64), np.array(offset, np.int64))
+                seed, doc, lo, offset, pieces, deals = zip(*packed[i:i + 2048], strict=True)
+                seed, offset = np.array(seed, np.int64), np.array(offset, np.int64)
+                prints, piece, start = suffix_fingerprints(list(pieces), seed, offset)
                 table = np.stack([prints.view(np.int64), np.array(doc, np.int64)[piece], np.array(lo, np.int64)[piece] + start], axis=1)
-                number = (prints % np.uint64(PARTS)).astype(np.int64)
+                steps = ((offset[piece] - start) // STEP).astype(np.uint64) << np.uint64(32)
+                number = mix(seed.view(np.uint64)[piece] ^ mix(steps | prints % np.array(deals, np.uint64)[piece])).view(np.int64)
                 table, number = table[np.argsort(number, kind="stable")], np.sort(number)
                 keys, at = np.unique(number, return_index=True)
                 yield pd.DataFrame({"key": keys, "doc": 0, "lo": 0, "offset": 0,
@@ -223,7 +231,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     several = distinct.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = (distinct.join(several, "seed")
-              .select("one.doc", F.struct("seed", "one.lo", "one.hi", "one.at", (F.col("kinds") > CONTEXTS).alias("crowded")).alias("w"))
+              .select("one.doc", F.struct("seed", "one.lo", "one.hi", "one.at", "kinds").alias("w"))
               .groupBy("doc").agg(F.collect_list("w").alias("wanted")))
     wanted.write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
