@@ -52,28 +52,20 @@ def calendar_ordinals(spark: SparkSession, folder: str, fall_years=BACKFILL_FALL
 
 def membership_calendar(spark: SparkSession, folder: str, school_id: int | None = None,
                         fall_year: int | None = None) -> DataFrame:
-    """One school's membership days in a school year; without a school, the days of every
-    school that a company's calendar uses. The school year defaults to the run date's."""
+    """One school's membership days in a school year; without a school, those of every school.
+    The school year defaults to the run date's."""
     i = Inputs(spark, folder)
     year = fall_year if fall_year is not None else fall_year_of(DEFAULT_AS_OF)
-    days = calendars.membership_calendar(i.calendar_days, year, school_id)
-    if school_id is None:
-        used = i.company_scopes.where(F.col("calendar_source") == "membership").select("school_id")
-        days = days.join(used.distinct(), "school_id", "left_semi")
-    return days.select("school_id", "cal_date")
+    return calendars.membership_calendar(i.calendar_days, year, school_id).select("school_id", "cal_date")
 
 
 def instructional_calendar(spark: SparkSession, folder: str, district_code: str | None = None,
                            fall_year: int | None = None) -> DataFrame:
     """One district's instructional days in a school year, each date once; without a district,
-    those of every district that a company's calendar uses."""
+    those of every district."""
     i = Inputs(spark, folder)
     year = fall_year if fall_year is not None else fall_year_of(DEFAULT_AS_OF)
-    days = calendars.instructional_calendar(i.instructional_days, year, district_code)
-    if district_code is None:
-        used = i.company_scopes.where(F.col("calendar_source") == "instructional").select("district_code")
-        days = days.join(used.distinct(), "district_code", "left_semi")
-    return days.select("district_code", "cal_date")
+    return calendars.instructional_calendar(i.instructional_days, year, district_code).select("district_code", "cal_date")
 
 
 def calendar_bounds(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
@@ -135,10 +127,14 @@ def explode_time_off(spark: SparkSession, folder: str) -> DataFrame:
     return reports.explode_time_off(Inputs(spark, folder).time_off_entries)
 
 
-def report_date_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows whose dates cannot be read or whose employee ID is missing."""
+def report_date_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write report rows whose dates cannot be read or whose employee ID is missing to the
+    quarantine table, and return that table. The attendance job leaves these rows out."""
     i = Inputs(spark, folder)
-    return reports.date_problems(i.roster_entries, i.leave_entries, i.time_off_entries)
+    path = output or work_folder(spark, "quarantine")
+    problems = reports.date_problems(i.roster_entries, i.leave_entries, i.time_off_entries)
+    problems.write.mode("overwrite").parquet(path)
+    return spark.read.schema(problems.schema).parquet(path)
 
 
 def parse_report_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +167,7 @@ def academic_year(spark: SparkSession, folder: str) -> DataFrame:
 def company_filter(spark: SparkSession, folder: str, companies=None) -> DataFrame:
     """Rows of the chosen companies in the three flattened reports.
 
-    Names match exactly; an empty list keeps nothing. Without a list, the companies in
-    company_scopes are kept, which drops report rows of companies the job does not cover.
+    Names match exactly; an empty list keeps nothing. Without a list, every row is kept.
     """
     i = Inputs(spark, folder)
     parts = [("roster", reports.flatten_roster(i.roster_entries)),
@@ -180,9 +175,8 @@ def company_filter(spark: SparkSession, folder: str, companies=None) -> DataFram
              ("time_off", reports.explode_time_off(i.time_off_entries))]
     out = None
     for name, df in parts:
-        if companies is None:
-            kept = df.join(i.company_scopes.select("company").distinct(), "company", "left_semi")
-        else:
+        kept = df
+        if companies is not None:
             names = [str(c) for c in companies]
             kept = df.where(F.col("company").isin(names) if names else F.lit(False))
         rows = kept.select(F.lit(name).alias("report"), "company", "emp_id")
@@ -426,9 +420,13 @@ def employee_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, f
 
 
 def attendance_multi_year_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                                   fall_years=BACKFILL_FALL_YEARS) -> DataFrame:
-    """Attendance for every company and every backfill school year in one plan."""
-    return _run(spark, folder, as_of, list(fall_years)).attendance.select(
+                                   fall_years=BACKFILL_FALL_YEARS, output: str | None = None) -> DataFrame:
+    """Compute attendance for every company and backfill school year in one plan, write it
+    partitioned by company and fall year, and return it as read back."""
+    path = output or work_folder(spark, "attendance_backfill")
+    rows = _run(spark, folder, as_of, list(fall_years)).attendance
+    sinks.replace_partitions(rows, path, ["company", "fall_year"])
+    return spark.read.schema(rows.schema).parquet(path).select(
         "school_year", "fall_year", "emp_id", "company", "start_ordinal", "end_ordinal", "leave_days",
         "time_off_days", "membership_days", "attendance_days", "attendance_pct")
 
@@ -552,9 +550,11 @@ def typed_result_publish(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     """Replace the published attendance table with typed, declared-width columns; read it back."""
     run = _run(spark, folder, as_of, fall_year)
     columns = loads.target_columns(run.inputs.target_columns, ATTENDANCE_TABLE)
-    conformed = loads.conform_to_target(run.attendance, columns, {"last_update": run.as_of.isoformat()})
+    # Staged once: the widths and the published rows both come from it.
+    attendance = sinks.stage(run.attendance, work_folder(spark, "staged_attendance"))
+    conformed = loads.conform_to_target(attendance, columns, {"last_update": run.as_of.isoformat()})
     widths = {r["column_name"]: r["new_width"]
-              for r in loads.varchar_widths(run.attendance, columns).collect()}
+              for r in loads.varchar_widths(attendance, columns).collect()}
     widths["last_update"] = next((w for n, _, w in columns if n == "last_update"), None)
     location = location or work_folder(spark, "published_attendance")
     table = table or f"published_attendance_{location.rsplit('-', 1)[-1]}"
@@ -568,15 +568,6 @@ def attendance_weekly_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     return weekly_refresh(Inputs(spark, folder), paths, as_of).select(*ATTENDANCE_COLUMNS)
 
 
-def attendance_multi_year_published(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                                    fall_years=BACKFILL_FALL_YEARS, output: str | None = None) -> DataFrame:
-    """Backfill every school year and write it partitioned by company and fall year; read it back."""
-    path = output or work_folder(spark, "attendance_backfill")
-    sinks.replace_partitions(_backfill_run(spark, folder, as_of, fall_years).attendance, path,
-                             ["company", "fall_year"])
-    return spark.read.parquet(path).select(*ATTENDANCE_COLUMNS)
-
-
 def dropped_employee_audit_accumulate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
                                       audit_folder: str | None = None) -> DataFrame:
     """Merge this run's dropped employees into the year's audit folder; return its content."""

@@ -31,7 +31,8 @@ def leave_spans(leaves: DataFrame, calendars: Calendars, as_of,
     other ends are snapped. A start after the end leaves start_ordinal null.
     """
     closed = leaves.withColumn("last_day", close_open_leave("actual_last_day", as_of))
-    rows = calendars.attach(closed.where(F.col("first_day").isNotNull()))
+    # Only the year's limits go through the de-duplication; its lookup arrays come after it.
+    rows = calendars.attach_limits(closed.where(F.col("first_day").isNotNull()))
     first, last = F.col("first_day"), F.col("last_day")
     spanning = (first < F.col("f_day")) & (last > F.col("l_day"))
     keep = (first < F.col("l_day")) & (last > F.col("f_day"))
@@ -40,7 +41,7 @@ def leave_spans(leaves: DataFrame, calendars: Calendars, as_of,
     rows = rows.where(keep)
     # Duplicates are judged after closing: an open leave equals one that ends on as_of.
     dedup_cols = ["company", "fall_year"] + [c for c in LEAVE_COLUMNS if c not in ("company", "actual_last_day")] + ["last_day"]
-    rows = rows.dropDuplicates(dedup_cols)
+    rows = calendars.attach(rows.select(*dedup_cols).distinct(), on=("company", "fall_year"))
     starts_before = first < F.col("f_day")
     ends_after = last > F.col("l_day")
     rows = rows.withColumn("span_first", F.when(starts_before, first).otherwise(snap(first)))

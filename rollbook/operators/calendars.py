@@ -185,6 +185,11 @@ class Calendars:
         small = broadcast_bounded(self.bounds, self.max_scopes, BOUNDS_ROW_BYTES)
         return df.join(small, list(on), how)
 
+    def attach_limits(self, df: DataFrame) -> DataFrame:
+        """Join rows to the first day F and cutoff L of every school year of their company."""
+        limits = self.bounds.select("company", "fall_year", "f_day", "l_day")
+        return df.join(broadcast_bounded(limits, self.max_scopes, BOUNDS_ROW_BYTES), "company")
+
 
 def build_calendars(company_scopes: DataFrame, calendar_days: DataFrame,
                     instructional_days: DataFrame, fall_years, as_of,

@@ -114,8 +114,9 @@ def adjust_rehires(hired: DataFrame) -> DataFrame:
     date is snapped, start is that day's ordinal and end is N; an earlier stint in the
     same year is lost.
     """
-    rehired = is_rehire()
-    out = hired.withColumn("rehired", rehired)
+    # The flag is judged on the dates as reported; snapping may move them to the year's edge.
+    out = hired.withColumn("rehired", is_rehire())
+    rehired = F.col("rehired")
     out = out.withColumn("hire_date", F.when(rehired, snap("hire_date")).otherwise(F.col("hire_date")))
     out = out.withColumn("start_ordinal",
                          F.when(rehired, ordinal_of("hire_date")).otherwise(F.col("start_ordinal")))
@@ -129,8 +130,9 @@ def adjust_terminations(rehires: DataFrame) -> DataFrame:
     Qualifies when F < term < L, term > hire (as after the rehire fix) and term > original
     hire.
     """
-    terminated = is_termination()
-    out = rehires.withColumn("terminated", terminated)
+    # As for rehires, the flag is judged before the date is snapped.
+    out = rehires.withColumn("terminated", is_termination())
+    terminated = F.col("terminated")
     out = out.withColumn("term_date", F.when(terminated, snap("term_date")).otherwise(F.col("term_date")))
     return out.withColumn("end_ordinal",
                           F.when(terminated, ordinal_of("term_date")).otherwise(F.col("end_ordinal")))

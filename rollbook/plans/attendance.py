@@ -66,7 +66,7 @@ class AttendanceRun:
     # roster and spans
     @cached_property
     def roster(self) -> DataFrame:
-        return reports.roster_rows(self.inputs.roster_entries)
+        return reports.distinct_roster_rows(self.inputs.roster_entries)
 
     @cached_property
     def kept(self) -> DataFrame:

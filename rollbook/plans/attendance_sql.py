@@ -91,7 +91,7 @@ def snap_join(alias: str, table: str, day: str, row: str) -> str:
 
 
 ROSTER_CTES = f"""
-roster AS (
+roster_landed AS (
   SELECT source_file, landed_at, {parsed('report_date')} AS report_date, worker_status, emp_id,
          coalesce(worker.instance, worker.descriptor, worker."text") AS worker, last_name, first_name, company,
          coalesce(location.instance, location.descriptor, location."text") AS location, title,
@@ -102,6 +102,12 @@ roster AS (
   FROM roster_entries
   WHERE NOT ({bad('hire_date')} OR {bad('term_date')} OR {bad('original_hire')} OR {bad('report_date')})
 ),
+roster AS (
+  SELECT * FROM roster_landed
+  QUALIFY row_number() OVER (PARTITION BY report_date, worker_status, emp_id, worker, last_name, first_name, company,
+          location, title, employee_type, time_type, hire_date, term_date, original_hire
+          ORDER BY landed_at DESC, source_file DESC) = 1
+),
 kept AS (
   SELECT r.*, b.fall_year, b.first_work_day, b.f_day, b.z_day, b.l_day, b.n_days, b.school_year
   FROM roster r JOIN bounds b ON b.company = r.company

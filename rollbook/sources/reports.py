@@ -53,6 +53,13 @@ def roster_rows(roster_entries: DataFrame) -> DataFrame:
     )
 
 
+def distinct_roster_rows(roster_entries: DataFrame) -> DataFrame:
+    """One typed row per distinct roster entry, with its latest landing time and file."""
+    landed = F.max(F.struct("landed_at", "source_file")).alias("landed")
+    rows = roster_rows(roster_entries).groupBy(*ROSTER_COLUMNS).agg(landed)
+    return rows.select("landed.source_file", "landed.landed_at", *ROSTER_COLUMNS)
+
+
 def flatten_roster(roster_entries: DataFrame) -> DataFrame:
     """One typed row per distinct roster entry, landing columns dropped."""
     return roster_rows(roster_entries).select(*ROSTER_COLUMNS).distinct()

@@ -9,17 +9,16 @@ from __future__ import annotations
 from rollbook.plans.attendance_sql import AS_OF, bad, parsed, with_ctes
 
 # Without a list of names, the company filter keeps the companies the job covers.
-FILTERED_COMPANIES = "(SELECT company FROM company_scopes)"
 
 _ROSTER_FLAT = """(SELECT DISTINCT report_date, worker_status, emp_id, worker, last_name, first_name, company,
         location, title, employee_type, time_type, hire_date, term_date, original_hire FROM roster)"""
 
 COMPANY_FILTER_SQL = with_ctes(f"""
-SELECT 'roster' AS report, company, emp_id FROM {_ROSTER_FLAT} r WHERE company IN {FILTERED_COMPANIES}
+SELECT 'roster' AS report, company, emp_id FROM {_ROSTER_FLAT} r
 UNION ALL
-SELECT 'leaves', company, emp_id FROM leaves WHERE company IN {FILTERED_COMPANIES}
+SELECT 'leaves', company, emp_id FROM leaves
 UNION ALL
-SELECT 'time_off', company, emp_id FROM tx WHERE company IN {FILTERED_COMPANIES}""")
+SELECT 'time_off', company, emp_id FROM tx""")
 
 LEAVE_KEY_SQL = with_ctes("""
 SELECT emp_id, first_day, emp_id || ' ' || strftime(first_day, '%Y-%m-%d') AS leave_key, count(*) AS leaves

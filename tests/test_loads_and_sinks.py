@@ -100,6 +100,22 @@ def test_typed_table_round_trip_and_width_check(spark, folder):
         sinks.replace_typed_table(spark, df, name, f"{folder}/typed", {"emp_id": 1})
 
 
+def test_failed_typed_write_keeps_the_old_table(spark, folder):
+    name = "typed_kept"
+    df = spark.createDataFrame([("1", "A")], "emp_id string, company string")
+    sinks.replace_typed_table(spark, df, name, f"{folder}/kept", {"emp_id": 10})
+    broken = df.withColumn("emp_id", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception):
+        sinks.replace_typed_table(spark, broken, name, f"{folder}/kept", {"emp_id": 10}).count()
+    assert _rows_of(spark.table(name)) == [("1", "A")]
+
+
+def test_csv_extract_keeps_outer_blanks(spark, folder):
+    batch = spark.createDataFrame([("123 ", " x")], "emp_id string, note string")
+    assert sinks.load_new_records(batch, f"{folder}/t", f"{folder}/extract", f"{folder}/staged")
+    assert _rows_of(spark.read.option("header", True).csv(f"{folder}/extract")) == [("123 ", " x")]
+
+
 def test_snapshots_round_trip_with_partition_columns(spark, folder):
     df = spark.createDataFrame([("0007", 3, 1.5, "Académie A", 2023), ("0008", 0, 0.0, "B", 2024)],
                                "emp_id string, leave_days int, time_off_days double, company string, fall_year int")

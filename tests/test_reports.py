@@ -93,7 +93,8 @@ def test_company_filter_matches_names_exactly(spark, tmp_path):
     assert got == [("leaves", "Académie A", "E1"), ("roster", "Académie A", "E1")]
     assert jobs.company_filter(spark, folder, []).count() == 0
     assert jobs.company_filter(spark, folder, ["Nobody"]).count() == 0
-    assert sorted(map(tuple, jobs.company_filter(spark, folder).collect())) == got
+    # Without a list nothing is left out.
+    assert jobs.company_filter(spark, folder).count() == 4
 
 
 def test_date_reading_equals_the_formatter_definition_on_random_text(spark):
