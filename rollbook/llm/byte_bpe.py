@@ -12,6 +12,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,11 @@ from pyspark.sql import DataFrame
 
 # How text is split before merging, for GPT-2 style vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct pieces that a worker remembers between batches.
-REMEMBERED = 400_000
+# Distinct pieces that a worker remembers between batches, and that it encodes together.
+REMEMBERED = 100_000
+TOGETHER = 150_000
+# Characters of text that a worker holds pieces and ids of at a time.
+AT_A_TIME = 12_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,7 +39,7 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_to_id = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.bytes_to_id = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
                        for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
         self.pair_keys = np.array([k for k, _ in pairs], dtype=np.int64)
@@ -43,7 +47,7 @@ class MergeReplay:
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of neighbouring tokens, -1 where there is none."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], -1)
 
@@ -52,11 +56,11 @@ class MergeReplay:
         # One separator (-1) before each piece and one at the end keep neighbours apart.
         lengths = np.array([len(p) for p in pieces], dtype=np.int64)
         starts = np.cumsum(lengths + 1) - lengths
-        tokens = np.full(int(lengths.sum()) + len(pieces) + 1, -1, dtype=np.int64)
+        tokens = np.full(int(lengths.sum()) + len(pieces) + 1, -1, dtype=np.int32)
         inside = np.ones(len(tokens), dtype=bool)
         inside[starts - 1] = inside[-1] = False
         tokens[inside] = self.bytes_to_id[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        after, before = np.arange(1, len(tokens) + 1, dtype=np.int32), np.arange(-1, len(tokens) - 1, dtype=np.int32)
         late = np.zeros(len(tokens), dtype=bool)
 
         index: dict[int, list[np.ndarray]] = {}
@@ -147,18 +151,19 @@ class Encoder:
         self.starts = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.numbers) > REMEMBERED:
-            self.forget()
         known = len(self.numbers)
         # A lone surrogate has no UTF-8 bytes; it is read as the replacement character.
-        clean = [t.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for t in texts]
-        used = [np.fromiter(map(self.numbers.__getitem__, self.split.findall(t)), dtype=np.int32) for t in clean]
-        new = list(self.numbers)[known:]
-        if new:
-            ids, counts = self.replay.encode([p.encode() for p in new])
+        used = [np.fromiter(map(self.numbers.__getitem__, self.split.findall(t.encode("utf-16", "surrogatepass").decode("utf-16", "replace"))),
+                            dtype=np.int32) for t in texts]
+        new = islice(self.numbers, known, None)
+        while part := [p.encode() for p in islice(new, TOGETHER)]:
+            ids, counts = self.replay.encode(part)
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
             self.ids = np.concatenate([self.ids, ids])
-        return [self.gather(pieces) for pieces in used]
+        encoded = [self.gather(pieces) for pieces in used]
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        return encoded
 
     def gather(self, pieces: np.ndarray) -> np.ndarray:
         starts, ends = self.starts[pieces], self.starts[pieces + 1]
@@ -195,9 +200,11 @@ def encoded_texts(docs: DataFrame, path: str, pattern: str = PATTERN, id_col: st
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(path, pattern)
         for batch in batches:
-            ids = encoder.encode([t or "" for t in batch["text"]])
-            yield pd.DataFrame({"id": batch["id"], "n_tokens": [len(i) for i in ids],
-                                "token_ids": [i.astype("<u4").tobytes() for i in ids]})
+            sizes = np.cumsum([len(t or "") for t in batch["text"]]) // AT_A_TIME
+            for _, part in batch.groupby(sizes, sort=False):
+                ids = encoder.encode([t or "" for t in part["text"]])
+                yield pd.DataFrame({"id": part["id"], "n_tokens": [len(i) for i in ids],
+                                    "token_ids": [i.astype("<u4").tobytes() for i in ids]})
 
     rows = docs.selectExpr(f"`{id_col}` as id", f"cast(`{text_col}` as string) as text")
     return rows.mapInPandas(run, f"id {kind}, n_tokens long, token_ids binary").withColumnRenamed("id", id_col)
