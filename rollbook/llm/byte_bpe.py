@@ -16,6 +16,8 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -24,8 +26,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Distinct pieces that a worker remembers between batches, and that it encodes together.
 REMEMBERED = 100_000
 TOGETHER = 150_000
-# Characters of text that a worker holds pieces and ids of at a time.
-AT_A_TIME = 12_000_000
+# Bytes of text that a worker holds as Python objects, with their pieces and ids, at a time.
+AT_A_TIME = 6_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -152,9 +154,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         known = len(self.numbers)
-        # A lone surrogate has no UTF-8 bytes; it is read as the replacement character.
-        used = [np.fromiter(map(self.numbers.__getitem__, self.split.findall(t.encode("utf-16", "surrogatepass").decode("utf-16", "replace"))),
-                            dtype=np.int32) for t in texts]
+        used = [np.fromiter(map(self.numbers.__getitem__, self.split.findall(t)), dtype=np.int32) for t in texts]
         new = islice(self.numbers, known, None)
         while part := [p.encode() for p in islice(new, TOGETHER)]:
             ids, counts = self.replay.encode(part)
@@ -187,27 +187,44 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of neighbouring texts that hold about AT_A_TIME bytes together."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(sizes // AT_A_TIME, prepend=-1))
+    yield from zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist(), strict=True)
+
+
+def _decoded(path: str, ids: np.ndarray) -> bytes:
+    return b"".join(map(_vocabulary(path).__getitem__, ids.tolist()))
+
+
 def encoded_texts(docs: DataFrame, path: str, pattern: str = PATTERN, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every row's whole text: the id, `n_tokens` and `token_ids`.
 
     `token_ids` holds little-endian unsigned 32-bit numbers, the layout that training loaders
-    map into memory. Null and empty texts have no ids. `path` is a rank file that every worker
+    map into memory. With `decode`, `decoded` holds the bytes that the ids stand for, found in
+    the same pass. Null and empty texts have no ids. `path` is a rank file that every worker
     can read. Rows keep their number and repeats; other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    names = ["id", "n_tokens", "token_ids"] + ["decoded"] * decode
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path, pattern)
         for batch in batches:
-            sizes = np.cumsum([len(t or "") for t in batch["text"]]) // AT_A_TIME
-            for _, part in batch.groupby(sizes, sort=False):
-                ids = encoder.encode([t or "" for t in part["text"]])
-                yield pd.DataFrame({"id": part["id"], "n_tokens": [len(i) for i in ids],
-                                    "token_ids": [i.astype("<u4").tobytes() for i in ids]})
+            for start, length in _parts(batch.column(1)):
+                part = batch.slice(start, length)
+                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                columns = [part.column(0), pa.array([len(i) for i in ids], pa.int64()),
+                           pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())]
+                if decode:
+                    columns.append(pa.array([_decoded(path, i) for i in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.selectExpr(f"`{id_col}` as id", f"cast(`{text_col}` as string) as text")
-    return rows.mapInPandas(run, f"id {kind}, n_tokens long, token_ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, n_tokens long, token_ids binary" + ", decoded binary" * decode
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decoded_texts(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -215,9 +232,8 @@ def decoded_texts(encoded: DataFrame, path: str, ids_col: str = "token_ids") ->
     schema = encoded.withColumn("decoded", encoded[ids_col]).schema
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = _vocabulary(path).__getitem__
         for batch in batches:
-            batch["decoded"] = [b"".join(map(token, np.frombuffer(i or b"", dtype="<u4").tolist())) for i in batch[ids_col]]
+            batch["decoded"] = [_decoded(path, np.frombuffer(i or b"", dtype="<u4")) for i in batch[ids_col]]
             yield batch
 
     return encoded.mapInPandas(run, schema)

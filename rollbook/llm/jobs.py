@@ -23,9 +23,8 @@ def document_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes they decode to."""
-    path = byte_bpe.ranks_path()
-    encoded = byte_bpe.encoded_texts(_table(spark, folder, "documents"), path)
-    return byte_bpe.decoded_texts(encoded, path).select(
+    encoded = byte_bpe.encoded_texts(_table(spark, folder, "documents"), byte_bpe.ranks_path(), decode=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -85,10 +85,14 @@ def test_tokens_equal_the_reference_encoder_and_decode_back(docs):
     import tiktoken
     path = byte_bpe.ranks_path()
     own = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
-    for row in byte_bpe.decoded_texts(byte_bpe.encoded_texts(docs, path), path).collect():
-        text = _texts()[row["doc_id"]] or ""
-        assert np.frombuffer(row["token_ids"], dtype="<u4").tolist() == own.encode_ordinary(text)
-        assert bytes(row["decoded"]) == text.encode()
+    later = byte_bpe.decoded_texts(byte_bpe.encoded_texts(docs, path), path)
+    for found in (later, byte_bpe.encoded_texts(docs, path, decode=True)):
+        rows = found.collect()
+        assert len(rows) == len(_texts())
+        for row in rows:
+            text = _texts()[row["doc_id"]] or ""
+            assert np.frombuffer(row["token_ids"], dtype="<u4").tolist() == own.encode_ordinary(text)
+            assert bytes(row["decoded"]) == text.encode()
 
 
 def test_merge_replay_equals_merging_one_by_one():
