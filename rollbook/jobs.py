@@ -546,9 +546,20 @@ def conform_to_target(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fal
 
 
 def typed_result_publish(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
-                         table: str | None = None, location: str | None = None) -> DataFrame:
-    """Replace the published attendance table with typed, declared-width columns; read it back."""
-    run = _run(spark, folder, as_of, fall_year)
+                         table: str | None = None, location: str | None = None, xml_reports: str | None = None,
+                         database: calendar_db.CalendarDatabase | None = None) -> DataFrame:
+    """Replace the published attendance table with typed, declared-width columns; read it back.
+
+    With `xml_reports` the reports come from XML files in that folder, with `database` the
+    calendars from its queries; the other tables are read from `folder`.
+    """
+    inputs = Inputs(spark, folder)
+    if xml_reports is not None:
+        inputs = inputs.with_xml_reports(xml_reports)
+    if database is not None:
+        years = [fall_year if fall_year is not None else fall_year_of(as_of)]
+        inputs = inputs.with_reports(**database.calendar_tables(inputs.company_scopes, years))
+    run = AttendanceRun(inputs, as_of, fall_year)
     columns = loads.target_columns(run.inputs.target_columns, ATTENDANCE_TABLE)
     # Staged once: the widths and the published rows both come from it.
     attendance = sinks.stage(run.attendance, work_folder(spark, "staged_attendance"))

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources.xml_reports import read_xml_entries
+
 TABLE_NAMES = (
     "company_scopes", "calendar_days", "instructional_days", "location_codes",
     "target_columns", "run_log", "roster_entries", "leave_entries", "time_off_entries",
@@ -34,6 +36,12 @@ class Inputs:
         merged.update(frames)
         return Inputs(self.spark, self.folder, merged)
 
+    def with_xml_reports(self, root: str) -> "Inputs":
+        """The same inputs with the reports read from XML files in `root`: roster/, leaves/, time_off/."""
+        reports = {"roster_entries": "roster", "leave_entries": "leaves", "time_off_entries": "time_off"}
+        return self.with_reports(**{table: read_xml_entries(self.spark, f"{root}/{report}", report)
+                                    for table, report in reports.items()})
+
     @property
     def company_scopes(self) -> DataFrame:
         return self.table("company_scopes")

@@ -7,7 +7,8 @@ import tempfile
 import pytest
 
 import builders
-from rollbook.sources import reports, xml_reports
+from rollbook import jobs
+from rollbook.sources import calendar_db, reports, xml_reports
 from rollbook.streaming import time_off_ingest
 
 D = dt.date
@@ -67,6 +68,19 @@ ROSTER_ONE_ENTRY = """<?xml version="1.0" encoding="UTF-8"?>
 </wd:Report_Data>
 """
 
+LEAVE_ONE_ENTRY = """<?xml version="1.0" encoding="UTF-8"?>
+<wd:Report_Data xmlns:wd="urn:example:reports">
+<wd:Report_Entry>
+  <wd:Worker_group>
+    <wd:Emp_ID>0000000007</wd:Emp_ID>
+    <wd:Company><wd:Instance>A</wd:Instance></wd:Company>
+  </wd:Worker_group>
+  <wd:First_Day>2023-10-02-07:00</wd:First_Day>
+  <wd:Actual_Last_Day>2023-10-06-07:00</wd:Actual_Last_Day>
+</wd:Report_Entry>
+</wd:Report_Data>
+"""
+
 
 @pytest.fixture()
 def folder():
@@ -100,6 +114,28 @@ def test_one_entry_roster_file_reads_as_one_row(spark, folder):
                                     None, D(2019, 8, 1))
 
 
+def test_xml_reports_and_queried_calendar_become_a_typed_table(spark, folder):
+    for name, text in (("roster", ROSTER_ONE_ENTRY), ("leaves", LEAVE_ONE_ENTRY), ("time_off", TIME_OFF_TWO_ENTRIES)):
+        _write(f"{folder}/xml/{name}/{name}.xml", text)
+    columns = [("emp_id", "varchar", 4), ("leave_days", "int", None), ("time_off_days", "float", None), ("last_update", "varchar", 10)]
+    tables = {"company_scopes": ([("A", "R", "membership", 1, None)], builders.SCOPES_DDL),
+              "location_codes": ([("North Campus", "North")], builders.LOCATIONS_DDL),
+              "target_columns": ([("employee_attendance", *c, i) for i, c in enumerate(columns, 1)], builders.TARGET_DDL)}
+    for name, (rows, ddl) in tables.items():
+        spark.createDataFrame(rows, ddl).write.parquet(f"{folder}/{name}.parquet")
+    days = builders.membership_calendar(spark, 1, builders.weekdays(D(2023, 8, 14), D(2024, 5, 31)))
+    database = calendar_db.CalendarDatabase.tables(spark, days, spark.createDataFrame([], builders.INSTRUCTIONAL_DDL))
+    published = jobs.typed_result_publish(spark, folder, D(2024, 5, 31), location=f"{folder}/published-xml",
+                                          xml_reports=f"{folder}/xml", database=database)
+    assert [tuple(r) for r in published.collect()] == [("0000000007", 4, 0.5, "2024-05-31")]
+
+
+def test_district_codes_may_hold_blanks_letters_and_quotes(spark):
+    days = spark.createDataFrame([(code, dt.datetime(2023, 9, 5), "Instructional", 2024) for code in ("Öst 1's", "Öst 1")], builders.INSTRUCTIONAL_DDL)
+    database = calendar_db.CalendarDatabase.tables(spark, spark.createDataFrame([], builders.CALENDAR_DDL), days)
+    assert [r["district_code"] for r in database.instructional_days(["Öst 1's"], [2023]).collect()] == ["Öst 1's"]
+
+
 def _land(spark, entries, landing, name):
     entries.write.mode("append").parquet(f"{landing}/source_file={name}")
 
