@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.settings import materialize
+from rollbook.settings import broadcast_bounded, materialize
 
 KEY_BITS = 40
 LEVEL_BITS = 8
@@ -63,14 +63,24 @@ def mixing_plan(sized: DataFrame, share: float = 1.5, weights: tuple[int, ...] =
         .withColumn("left", F.col("target") - F.col("copies") * F.col("source_size"))
         .select("source", "source_size", "target", "copies", "left", F.lit(0).cast("long").alias("below"))
     )
-    plan = materialize(targets)
+    plan = _beside_documents(materialize(targets))
     for shift in range(KEY_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
-        plan = materialize(_refined(sized, plan, shift))
+        plan = _beside_documents(materialize(_refined(sized, plan, shift)))
     edge = (sized.join(plan.select(F.col("source").alias("own"), "below"), F.col("source").eqNullSafe(F.col("own")) & (F.col("key") == F.col("below")))
             .groupBy("own").agg(F.sum("size").alias("edge_size")))
-    return (plan.join(edge, F.col("source").eqNullSafe(F.col("own")), "left")
-            .select("source", "source_size", "target", "copies", "below",
-                    F.coalesce(F.col("edge_size") < 2 * F.col("left"), F.lit(False)).alias("edge")))
+    return _beside_documents(materialize(
+        plan.join(edge, F.col("source").eqNullSafe(F.col("own")), "left")
+        .select("source", "source_size", "target", "copies", "below",
+                F.coalesce(F.col("edge_size") < 2 * F.col("left"), F.lit(False)).alias("edge"))))
+
+
+def _beside_documents(plan: DataFrame) -> DataFrame:
+    """Broadcast a stored plan if its measured size allows, so that a large source's documents stay spread.
+
+    With more sources than that, documents are shuffled by source and Spark splits the large ones.
+    """
+    rows, name = plan.agg(F.count("*"), F.max(F.octet_length("source"))).first()
+    return broadcast_bounded(plan, rows, 128 + (name or 0))
 
 
 def _refined(sized: DataFrame, plan: DataFrame, shift: int) -> DataFrame:
