@@ -19,22 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = materialize(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
-    before = _fingerprint(pairs)
-    while True:
+    while not _all_stars(pairs):
         both = pairs.union(pairs.select(F.col("to"), F.col("node")))
         smallest = both.groupBy("node").agg(F.min("to").alias("low"))
         larger = (both.join(smallest, "node").where(F.col("to") > F.col("node"))
                   .select(F.col("to").alias("node"), F.least("low", "node").alias("to")).distinct())
         lowest = larger.groupBy("node").agg(F.min("to").alias("low"))
-        smaller = (larger.join(lowest, "node")
-                   .select(F.when(F.col("to") == F.col("low"), F.col("node")).otherwise(F.col("to")).alias("node"),
-                           F.col("low").alias("to")).distinct())
-        pairs = materialize(smaller)
-        after = _fingerprint(pairs)
-        if after == before:
-            return pairs.select("node", F.col("to").alias("component"))
-        before = after
-
-
-def _fingerprint(pairs: DataFrame) -> tuple:
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())
+        pairs = materialize(
+            larger.join(lowest, "node")
+            .select(F.when(F.col("to") == F.col("low"), F.col("node")).otherwise(F.col("to")).alias("node"),
+                    F.col("low").alias("to")).distinct())
+    return pairs.select("node", F.col("to").alias("component"))
+
+
+def _all_stars(pairs: DataFrame) -> bool:
+    """Whether every node has one link, to a node without links of its own: its component's smallest."""
+    ends = pairs.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        pairs.select("to", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty())

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import byte_bpe, credentials, languages, main_text, mixing, near_duplicates, quality, repeated_passages, tool_calls, top_k
+from rollbook.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DDL = "doc_id long, text string, lang string, source string, n_chars long, family int, rep int, token string"
@@ -201,3 +202,11 @@ def test_empty_tables_give_empty_results(empty):
                   languages.identified_languages(empty, None), top_k.best_matches(empty.selectExpr("doc_id vec_id", "array(doc_id) vector"), empty.selectExpr("doc_id vec_id", "array(doc_id) vector"))):
         assert found.count() == 0
 
+
+def test_components_equal_a_search_of_the_graph(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(100, i) for i in range(101, 120)]
+    links = chain + star + [(7, 7), (300, 250), (250, 300), (None, 5), (260, 300)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 120)} | {260: 250, 300: 250}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
