@@ -20,7 +20,7 @@ from rollbook.functions.fields import leave_key as leave_key_expr
 from rollbook.functions.fields import leave_length as length_expr
 from rollbook.functions.fields import nested_value as nested_value_expr
 from rollbook.operators import absences, calendars, employment, loads, metrics
-from rollbook.plans import audits
+from rollbook.plans import audits, presence
 from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
 from rollbook.plans.refresh import RefreshPaths, accumulate_dropped_audit, weekly_refresh
 from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
@@ -314,6 +314,12 @@ def adjust_terminations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, f
         "company", "fall_year", "emp_id", "term_date", "start_ordinal", "end_ordinal", "terminated")
 
 
+def adjust_leaver_hires(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
+    """Spans of in-year leavers run from their snapped hire date to the cutoff instead of ending."""
+    return employment.restart_leavers(_run(spark, folder, as_of, fall_year).rehires).select(
+        "company", "fall_year", "emp_id", "hire_date", "term_date", "start_ordinal", "end_ordinal", "moved")
+
+
 def repair_spans(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
     """Employment spans with missing ordinals filled by snapping, defaulting to the cutoff."""
     return employment.repair_spans(_run(spark, folder, as_of, fall_year).spans)
@@ -489,6 +495,21 @@ def attendance_accuracy_review(spark: SparkSession, folder: str, as_of=DEFAULT_A
     return audits.accuracy_review(run, three)
 
 
+def average_daily_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean number of staff present per working day, by location and by company, for every school year."""
+    return presence.average_daily_attendance(_backfill_run(spark, folder, as_of))
+
+
+def daily_staff_presence(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staff of every location on every working day: members, on leave, off and present."""
+    return presence.daily_staff_presence(_backfill_run(spark, folder, as_of))
+
+
+def employee_outcome_audit(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each employee of the reports was published or at which step they were dropped."""
+    return audits.employee_outcomes(_backfill_run(spark, folder, as_of))
+
+
 def late_landing_impact(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,
                         cut=None) -> DataFrame:
     """Employees whose attendance changes when rows landed from `cut` on (default: the run date) count."""

@@ -138,6 +138,19 @@ def adjust_terminations(rehires: DataFrame) -> DataFrame:
                           F.when(terminated, ordinal_of("term_date")).otherwise(F.col("end_ordinal")))
 
 
+def restart_leavers(rehires: DataFrame) -> DataFrame:
+    """Run the membership of employees who left inside the year from their snapped hire date to N.
+
+    The other reading of a termination, for reports whose termination date belongs to an earlier
+    stint. `rehires` and the condition are those of adjust_terminations; `term_date` stays.
+    """
+    out = rehires.withColumn("moved", is_termination())
+    moved = F.col("moved")
+    out = out.withColumn("hire_date", F.when(moved, snap("hire_date")).otherwise(F.col("hire_date")))
+    out = out.withColumn("start_ordinal", F.when(moved, ordinal_of("hire_date")).otherwise(F.col("start_ordinal")))
+    return out.withColumn("end_ordinal", F.when(moved, F.col("n_days")).otherwise(F.col("end_ordinal")))
+
+
 def repair_spans(spans: DataFrame) -> DataFrame:
     """Fill missing ordinals: start from the snapped hire (1 before F), end from the snapped
     termination, anything still missing becomes N; a start after the end moves the end to N.

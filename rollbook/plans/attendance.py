@@ -97,6 +97,12 @@ class AttendanceRun:
         """Final spans of employees whose start is known."""
         return self.final_spans.where(F.col("start_ordinal").isNotNull())
 
+    @cached_property
+    def placed_members(self) -> DataFrame:
+        """The members with the short location they are published under."""
+        return metrics.recode_location(self.members.withColumnRenamed("location", "long_location"),
+                                       self.inputs.location_codes, "long_location", "location")
+
     # leaves
     @cached_property
     def leaves(self) -> DataFrame:

@@ -119,3 +119,28 @@ def late_landing_impact(run: AttendanceRun, cut: dt.datetime) -> DataFrame:
     return both.where(changed).select(
         *KEY, F.col("b_attendance_pct").alias("pct_before"), F.col("a_attendance_pct").alias("pct_after"),
         F.col("b_time_off_days").alias("time_off_before"), F.col("a_time_off_days").alias("time_off_after"))
+
+
+def employee_outcomes(run: AttendanceRun) -> DataFrame:
+    """What became of every employee of the reports in each school year, with all their absences.
+
+    `outcome` names the step at which an employee was dropped, or 'published'. Everyone on the
+    roster is judged for every year; people known only from absences, for the years of those.
+    One aggregation over the employee keys of all steps, so absences of unpublished people stay.
+    """
+    def step(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*KEY, F.lit(name).alias("step"), F.lit(0).alias("leave_days"), F.lit(0.0).alias("time_off_days"))
+
+    scopes = run.calendars.all_bounds.select("company", "fall_year")
+    roster = run.roster.select("company", "emp_id").distinct().join(scopes, "company")
+    steps = (step(roster, "roster").union(step(run.kept, "kept")).union(step(run.dropped, "dropped"))
+             .union(step(run.members, "published"))
+             .union(run.leave_days.select(*KEY, F.lit(None).cast("string"), "leave_days", F.lit(0.0)))
+             .union(run.time_off_days.select(*KEY, F.lit(None).cast("string"), F.lit(0), "time_off_days")))
+    found = steps.where(F.col("emp_id").isNotNull()).groupBy(*KEY).agg(
+        *[F.coalesce(F.bool_or(F.col("step") == s), F.lit(False)).alias(s) for s in ("roster", "kept", "dropped", "published")],
+        F.sum("leave_days").cast("int").alias("leave_days"), F.sum("time_off_days").alias("time_off_days"))
+    outcome = (F.when(F.col("published"), "published").when(~F.col("roster"), "no roster row")
+               .when(~F.col("kept"), "left before year").when(F.col("dropped"), "hired late or hire missing")
+               .otherwise("no start day"))
+    return found.select(*KEY, outcome.alias("outcome"), "leave_days", "time_off_days")

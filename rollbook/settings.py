@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Run date used when none is given: a Saturday in the 2024-2025 school year.
-DEFAULT_AS_OF = dt.date(2025, 3, 15)
+# Run date used when none is given: a Monday in the 2024-2025 school year.
+DEFAULT_AS_OF = dt.date(2025, 3, 10)
 # Hours in one day of time off.
 DEFAULT_HOURS_PER_DAY = 8.0
 # School years (by fall year) that a backfill recomputes.

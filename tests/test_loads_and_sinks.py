@@ -166,7 +166,7 @@ def test_conformed_result_follows_the_catalog(spark, sf001):
     for r in catalog:
         assert out.schema[r["column_name"]].dataType.simpleString() == loads.TYPE_MAP[r["data_type"]]
     assert out.count() == jobs.employee_attendance(spark, sf001).count()
-    assert out.where(F.col("last_update") != "2025-03-15").count() == 0
+    assert out.where(F.col("last_update") != "2025-03-10").count() == 0
 
 
 def test_published_table_reads_back_as_the_conformed_rows(spark, sf001):
