@@ -2,12 +2,13 @@
 
 1. Every document's set of word shingles gets a signature of `COORDINATES` minima. Documents
    with equal sets are one class from here on.
-2. Classes are posted under each (coordinate, value). Two classes whose sets are similar
-   enough agree on at least `matches` coordinates, so they also meet among the
-   `COORDINATES - matches + 1` rarest postings of either. Only those postings are kept: what
-   many unrelated documents share (a common passage) is skipped.
-3. In each posting list, members are compared with one pivot by counting equal coordinates.
-   Members connected by enough collisions form a family.
+2. The coordinates are cut into bands, and classes are listed under the values of each band.
+   Two classes whose sets are similar enough agree on at least `matches` coordinates. The
+   others are too few to touch all bands, so the two meet in at least two lists.
+3. In each list, members are first compared with one pivot by counting equal coordinates,
+   which joins most copies. Then all members that are still in different groups are compared,
+   in blocks of bounded size; long lists are first split by a second band. Members connected
+   by enough collisions form a family.
 4. Families are compared on their full shingle sets, in blocks of bounded size. Links inside
    blocks come first; only members still outside their family's largest group meet the other
    blocks. No list, family or group of copies is ever expanded into all its pairs.
@@ -21,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components
@@ -32,6 +33,8 @@ COORDINATES = 64
 # Members of one family that one task compares at a time, and those that every block shares.
 BLOCK = 96
 ANCHORS = 32
+# Members of one list that are compared by their coordinates at a time.
+LIST_BLOCK = 1024
 # Buckets of the filter that keeps unrelated texts out of the shuffle: at most so many rows are broadcast.
 FILTER_BUCKETS = 1 << 20
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -101,32 +104,104 @@ def _tokens(members: np.ndarray) -> np.ndarray:
     return mix(low ^ _SALTS).view(np.int64)
 
 
+def _band_keys(matches: int) -> Column:
+    """One key per band of coordinates; sets that agree on `matches` coordinates share two keys (one if `matches` is 1).
+
+    They differ in at most `COORDINATES - matches` coordinates, so as many bands at most.
+    """
+    bands = min(COORDINATES, COORDINATES - matches + 2)
+    return F.array(*[F.xxhash64(*[F.get("tokens", F.lit(i)) for i in range(band, COORDINATES, bands)]) for band in range(bands)])
+
+
 def _families(signatures: DataFrame, matches: int, folder: str) -> DataFrame:
     """`rep`, `family` of every class that agrees with another on enough coordinates."""
     spark = signatures.sparkSession
-    postings = signatures.select("rep", F.explode("tokens").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("size")).where("size > 1")
-    prefix = COORDINATES - matches + 1
-    lists = (postings.join(shared, "token").groupBy("rep")
-             .agg(F.sort_array(F.collect_list(F.struct("size", "token"))).alias("own"))
-             # Coordinates that nobody shares are the rarest and use up the prefix first.
-             .withColumn("rest", F.lit(prefix - COORDINATES) + F.size("own")).where("rest > 0")
-             .select("rep", F.explode(F.expr("slice(own, 1, rest)")).alias("own"))
-             .select("rep", "own.token"))
-    lists.write.parquet(f"{folder}/lists")
+    keys = signatures.select("rep", F.posexplode(_band_keys(matches)).alias("band", "key"))
+    pivots = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("rep", "key").alias("order"), F.col("rep"))).alias("p"),
+                                      F.count("*").alias("size"))
+              .where("size > 1").select("key", F.col("p.rep").alias("pivot"), "size"))
+    keys.join(pivots, "key").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
-    pivots = (lists.groupBy("token").agg(F.min(F.struct(F.xxhash64("rep", "token").alias("order"), F.col("rep"))).alias("p"),
-                                         F.count("*").alias("size"))
-              .where("size > 1").select("token", F.col("p.rep").alias("pivot")))
-    edges = lists.join(pivots, "token").where("rep != pivot").select("rep", "pivot").distinct()
+    edges = lists.where("rep != pivot").select("rep", "pivot").distinct()
     agreeing = (edges.join(signatures, "rep")
                 .join(signatures.select(F.col("rep").alias("pivot"), F.col("tokens").alias("others")), "pivot")
                 .where(F.size(F.array_intersect("tokens", "others")) >= matches))
     found = connected_components(agreeing.select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
+    # A list of two is settled by its pivot; in longer ones, members of different groups have yet to meet.
+    labelled = (lists.where("size > 2").join(found, F.col("rep") == F.col("node"), "left")
+                .select("key", "band", "rep", F.coalesce("component", "rep").alias("group")))
+    rest = _compared(labelled, signatures, matches, folder)
+    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
     return materialize(found.select(F.col("node").alias("rep"), F.col("component").alias("family"))
                        .union(found.select(F.col("component").alias("rep"), F.col("component").alias("family")).distinct()))
 
 
+def _compared(lists: DataFrame, signatures: DataFrame, matches: int, folder: str) -> DataFrame:
+    """Links `a`, `b` that join different groups of a list, from comparing all their members."""
+    spark = lists.sparkSession
+    _unsettled(lists).write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    whole = unsettled
+    if matches > 1:
+        # Members of a long list meet only where they share a second key.
+        later = F.expr("slice(keys, band + 2, size(keys))")
+        second = (unsettled.where("chunks > 1").join(signatures.select("rep", _band_keys(matches).alias("keys")), "rep")
+                  .select(F.col("key").alias("own"), "band", "rep", "group", F.explode(later).alias("other"))
+                  .select(F.xxhash64("own", "other").alias("key"), "band", "rep", "group"))
+        whole = unsettled.where("chunks = 1").unionByName(_unsettled(second))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    chunk = F.pmod(F.xxhash64("rep", F.lit(11)), F.col("chunks")).cast("int")
+    # Every member outside a list's largest group meets every block of the list.
+    own = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: F.struct(block.alias("block"), c.alias("chunk")))
+    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), chunk.alias("chunk")))
+    cells = (whole.withColumn("cell", F.explode(F.when(F.col("group") == F.col("main"), own).otherwise(F.array_union(own, every))))
+             .select(F.xxhash64("key", "cell.block", "cell.chunk").alias("cell"), "rep").join(signatures, "rep")
+             .repartition("cell").sortWithinPartitions("cell"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _whole_cells(batches):
+            cell, reps = part["cell"].to_numpy(), part["rep"].to_numpy(dtype=np.int64)
+            # Sixteen bits of a coordinate tell nearly all unequal ones apart, and never equal ones.
+            tokens = np.stack(part["tokens"].to_numpy()).astype(np.uint16)
+            bounds = np.flatnonzero(np.diff(cell)) + 1
+            for a, b in zip([0, *bounds], [*bounds, len(cell)], strict=True):
+                if b - a > 1:
+                    equal = np.zeros((b - a, b - a), dtype=np.uint8)
+                    for column in np.ascontiguousarray(tokens[a:b].T):
+                        equal += column[:, None] == column
+                    if np.count_nonzero(equal >= matches) > b - a:
+                        yield _trees(reps[a:b], equal >= matches)
+
+    return materialize(cells.mapInPandas(run, "a long, b long"))
+
+
+def _unsettled(lists: DataFrame) -> DataFrame:
+    """Members of the lists with several groups: the largest one, and into how many parts all and the others are cut."""
+    largest = (lists.groupBy("key", "group").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")).where("all > top.n")
+               .select("key", F.col("top.group").alias("main"), F.ceil(F.col("all") / LIST_BLOCK).cast("int").alias("blocks"),
+                       F.ceil((F.col("all") - F.col("top.n")) / LIST_BLOCK).cast("int").alias("chunks")))
+    return lists.join(largest, "key").select("key", "band", "rep", "group", "main", "blocks", "chunks")
+
+
+def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, sorted by `cell`, in batches that never part a cell."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cell = batch["cell"].to_numpy()
+        last = int(np.argmax(cell == cell[-1]))
+        if held and (last or held[-1]["cell"].iloc[-1] != cell[0]):
+            yield pd.concat([*held, batch.iloc[:last]], ignore_index=True)
+            held = []
+        elif last:
+            yield batch.iloc[:last]
+        held.append(batch.iloc[last:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _confirmed(own: DataFrame, families: DataFrame, words: int, similarity: Fraction, folder: str) -> DataFrame:
     """Links `a`, `b` between classes whose full sets are similar enough, as trees and not as all pairs."""
     spark = own.sparkSession
@@ -191,13 +266,17 @@ def _links(group: pd.DataFrame, words: int, similarity: Fraction) -> pd.DataFram
         common += present @ present.T
     union = sizes[:, None] + sizes[None, :] - common
     near = similarity.denominator * common >= similarity.numerator * union
-    label = np.arange(len(sets))
-    ids_order = np.argsort(ids)
-    seen = np.zeros(len(sets), dtype=bool)
-    for root in ids_order:
+    return _trees(ids, near)
+
+
+def _trees(ids: np.ndarray, near: np.ndarray) -> pd.DataFrame:
+    """Every member with the smallest id that it reaches over `near`, where that is another's."""
+    label = np.arange(len(ids))
+    seen = np.zeros(len(ids), dtype=bool)
+    for root in np.argsort(ids):
         if seen[root]:
             continue
-        reached = np.zeros(len(sets), dtype=bool)
+        reached = np.zeros(len(ids), dtype=bool)
         reached[root] = True
         while True:
             wider = reached | near[reached].any(axis=0)
@@ -206,5 +285,5 @@ def _links(group: pd.DataFrame, words: int, similarity: Fraction) -> pd.DataFram
             reached = wider
         seen |= reached
         label[reached] = root
-    moved = label != np.arange(len(sets))
+    moved = label != np.arange(len(ids))
     return pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
