@@ -27,9 +27,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _HEX_ONLY = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
-_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9._:@-]+")
+# An endpoint can carry its own user and password.
+_ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://(?:([^\s/?#:@"'<>\\]*):([^\s/?#"'<>\\]+)@)?[A-Za-z0-9._:@-]+""")
+_ADDRESS = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>,;|]*""")
 _IDENTIFIER = re.compile(r"\b(?:client|account|user|access|key)[_-]?id[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9_.@-]{4,})", re.IGNORECASE | re.ASCII)
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/_=-]{32,}")
+# Shorter ones, down to the usual least length of a password, mix small letters, capitals and digits.
+_SHORT_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
+                           r"[A-Za-z0-9+/_=-]{8,31}(?![A-Za-z0-9+/_=-])")
 
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
 
@@ -49,15 +54,27 @@ def strong_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def weak_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Parts that mean nothing alone. Texts without an identifier or endpoint have none to link."""
-    ends = [(5, m.start(), m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    """Parts that mean nothing alone. Texts without an identifier or endpoint have none to link.
+
+    An endpoint's own user and password are an identifier and a secret. Other words of web
+    addresses, and the identifiers themselves, are no short secrets.
+    """
+    found = list(_ENDPOINT.finditer(text)) if "://" in text else []
+    ends = [(5, m.start(), m.end()) for m in found]
     names = [(3, m.start(), m.end()) for m in _IDENTIFIER.finditer(text)] if "id" in text.lower() else []
     if not ends and not names and not any(kind == 1 for kind, _, _ in strong):
         return []
-    secrets = [(4, m.start(), m.end()) for m in _SECRET.finditer(text)]
+    rest = _IDENTIFIER.sub(_blanks, _ADDRESS.sub(_blanks, text))
+    secrets = [(4, m.start(), m.end()) for pattern, of in ((_SECRET, text), (_SHORT_SECRET, rest)) for m in pattern.finditer(of)]
+    secrets += [(4, *m.span(2)) for m in found if m[2]]
+    names += [(3, *m.span(1)) for m in found if m[1]]
     return ends + names + [s for s in secrets if not any(a < s[2] and s[1] < b for _, a, b in strong)]
 
 
+def _blanks(match: re.Match) -> str:
+    return " " * len(match[0])
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [t or "" for t in batch["text"]]
