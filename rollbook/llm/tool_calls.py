@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from rollbook.settings import materialize
 
-# Messages that one late message may push behind it, one after another; longer chains count as circular.
-MOST_STEPS = 50
 _TYPES = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None)}
 
 
@@ -86,7 +84,7 @@ def linked_messages(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     a conversation by both: results come after their calls, calls after the results they use,
     and messages otherwise keep their turns), `json`, and `problems`. Results without a call,
     calls without a result, bad arguments and circular references are problems; the messages
-    stay. Null texts and repeated messages stay as they are. Messages without conversation or
+    stay, those in or behind a circular reference at their turns. Null texts and repeated messages stay as they are. Messages without conversation or
     turn can't be linked and have place null.
     """
     keys = {c: messages.schema[c].dataType.simpleString() for c in ("conv_id", "turn")}
@@ -124,17 +122,51 @@ def linked_messages(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
 
 
 def _ordered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Place and step of the messages that have to move, and the messages that never settle."""
-    position = F.struct(F.col("place"), F.col("step"))
-    ends = edges.select("conv_id", F.col("first").alias("turn")).union(edges.select("conv_id", F.col("after").alias("turn"))).distinct()
-    places = materialize(ends.select("conv_id", "turn", F.col("turn").alias("place"), F.lit(0).alias("step")))
-    for _ in range(MOST_STEPS):
-        pushed = (edges.join(places.withColumnRenamed("turn", "first"), ["conv_id", "first"])
-                  .groupBy("conv_id", F.col("after").alias("turn")).agg(F.max(F.struct("place", (F.col("step") + 1).alias("step"))).alias("least")))
-        moved = materialize(places.join(pushed, ["conv_id", "turn"], "left").withColumn("moves", F.coalesce(F.col("least") > position, F.lit(False)))
-                            .select("conv_id", "turn", F.when(F.col("moves"), F.col("least.place")).otherwise(F.col("place")).alias("place"),
-                                    F.when(F.col("moves"), F.col("least.step")).otherwise(F.col("step")).alias("step"), "moves"))
-        places, still = moved.drop("moves"), moved.where("moves")
-        if still.isEmpty():
+    """Place and step of the messages that follow others, and those in or behind a circular reference.
+
+    A message is settled once all that it follows are. Each task settles what it can within a
+    range of messages, so the number of rounds grows with the ranges that a chain crosses and
+    not with its links.
+    """
+    edges = edges.where("first is not null and after is not null")
+    later = edges.select("conv_id", F.col("after").alias("first")).distinct().withColumn("follows", F.lit(True))
+    waiting = materialize(edges.join(later, ["conv_id", "first"], "left").select(
+        "conv_id", "first", "after", F.col("follows").isNull().alias("known"), F.col("first").alias("place"), F.lit(0).alias("step")))
+    kinds = {c: edges.schema[c].dataType.simpleString() for c in ("conv_id", "after")}
+    schema = f"conv_id {kinds['conv_id']}, turn {kinds['after']}, place {kinds['after']}, step int"
+    places = edges.sparkSession.createDataFrame([], schema)
+    while not waiting.isEmpty():
+        settled = materialize(waiting.repartitionByRange("conv_id", "after").mapInPandas(_settled, schema))
+        if settled.isEmpty():
             break
-    return places, still
+        places = places.union(settled)
+        ends = settled.select("conv_id", F.col("turn").alias("first"), F.col("place").alias("new_place"), F.col("step").alias("new_step"))
+        waiting = materialize(
+            waiting.join(settled.select("conv_id", F.col("turn").alias("after")), ["conv_id", "after"], "left_anti")
+            .join(ends, ["conv_id", "first"], "left")
+            .select("conv_id", "first", "after", (F.col("known") | F.col("new_step").isNotNull()).alias("known"),
+                    F.coalesce("new_place", "place").alias("place"), F.coalesce("new_step", "step").alias("step")))
+    return places, waiting.select("conv_id", F.col("after").alias("turn")).distinct()
+
+
+def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Position of every message whose predecessors are known or can be settled here."""
+    position, missing, followers = {}, {}, {}
+    for batch in batches:
+        for conv, first, after, known, place, step in zip(*(batch[c].tolist() for c in ("conv_id", "first", "after", "known", "place", "step")), strict=True):
+            node = conv, after
+            least = (place, step + 1) if known else (after, 0)
+            position[node] = max(position.get(node, (after, 0)), least)
+            missing[node] = missing.get(node, 0) + (not known)
+            if not known:
+                followers.setdefault((conv, first), []).append(node)
+    ready = [node for node, n in missing.items() if not n]
+    for node in ready:
+        place, step = position[node]
+        for follower in followers.get(node, ()):
+            position[follower] = max(position[follower], (place, step + 1))
+            missing[follower] -= 1
+            if not missing[follower]:
+                ready.append(follower)
+    for start in range(0, len(ready), 10_000):
+        yield pd.DataFrame([(*node, *position[node]) for node in ready[start:start + 10_000]], columns=["conv_id", "turn", "place", "step"])
