@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of input tables.
 
-Each takes `(spark, folder)`, reads whole tables and returns a DataFrame.
+Each takes `(spark, folder)`, reads whole tables and returns a DataFrame; `run_report` takes documents.
 """
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import byte_bpe, credentials, languages, main_text, mixing, near_duplicates, quality, top_k
+from rollbook.llm import byte_bpe, credentials, language_scores, languages, main_text, mixing, near_duplicates, quality, repeated_runs
+from rollbook.llm import token_alignment, top_k
 from rollbook.llm import repeated_passages as passages
 
 
@@ -85,3 +86,34 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     urls = pages.select(F.struct("page_id", "url").alias("page"), "html")
     found = main_text.main_texts(urls, id_col="page")
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many repeated runs every document has, the one with most repetitions, and digests of all runs and of the text without them."""
+    runs = F.col("runs")
+
+    def stronger(best, run):
+        more = run["length"] * best["period"] - best["length"] * run["period"]
+        return F.when((more > 0) | best["period"].isNull(), run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return (repeated_runs.repeated_runs(docs)
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), F.aggregate(runs, none, stronger).alias("best"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary cover every document."""
+    digest = F.sha2("groups", 256)
+    return token_alignment.aligned_texts(_table(spark, folder, "documents"), *token_alignment.tokenizer_paths(), detail=digest) \
+        .withColumnRenamed("detail", "groups_sha256")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the documents that are not held out, a seventh of all."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = language_scores.scored_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
