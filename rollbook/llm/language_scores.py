@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -123,15 +124,14 @@ def _filled(lists: pd.DataFrame) -> pd.DataFrame:
 class PairFilter:
     """All blocks in one row of bytes."""
 
-    def __init__(self, blocks: int, rows: list):
-        sizes = np.zeros(blocks, dtype=np.int64)
-        for row in rows:
-            sizes[row["block"]] = len(row["marks"])
-        self.sizes, self.starts = 8 * sizes, 8 * (np.cumsum(sizes) - sizes)
+    def __init__(self, filters: pa.Table, blocks: int):
+        sizes = pc.binary_length(filters["marks"]).to_numpy().astype(np.int64)
         self.marks = np.zeros(int(sizes.sum()), dtype=np.uint8)
-        for row in rows:
-            start = self.starts[row["block"]] // 8
-            self.marks[start:start + len(row["marks"])] = np.frombuffer(row["marks"], np.uint8)
+        self.sizes, self.starts = np.zeros((2, blocks), dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        self.sizes[filters["block"].to_numpy()], self.starts[filters["block"].to_numpy()] = 8 * sizes, 8 * starts
+        for start, size, marks in zip(starts, sizes, filters["marks"], strict=True):
+            self.marks[start:start + size] = np.frombuffer(marks.as_buffer(), np.uint8)
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """Highest level of each pair without a gap below, 0 for pairs that were never counted."""
@@ -179,8 +179,8 @@ def scored_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", tex
         marks = spark.read.parquet(f"{folder}/filter")
         size = marks.agg(F.coalesce(F.sum(F.length("marks")), F.lit(0))).first()[0]
         if 16 * distinct + size <= limit:
-            known = words.toPandas().sort_values("word")
-            model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(), PairFilter(blocks, marks.collect())))
+            known = words.toArrow().sort_by("word")
+            model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(), PairFilter(marks.toArrow(), blocks)))
             return _scored_by_filter(rows, model, total, distinct, pair_weight).withColumnRenamed("id", id_col)
     return _scored_by_joins(rows, words, lists, total, distinct, pair_weight, folder).withColumnRenamed("id", id_col)
 

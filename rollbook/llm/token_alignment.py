@@ -192,7 +192,7 @@ def _with_counts(texts: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
     """The distinct texts with `n_best` and `count_sum`, by a table of counts that is sent out or, beyond `limit` bytes, joined."""
     kept = ["key", *MEASURES, "detail"]
     if 17 * counts.count() <= limit:
-        table = counts.toPandas().sort_values("link")
+        table = counts.toArrow().sort_by("link")
         known = texts.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("link", "n", "best")])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
