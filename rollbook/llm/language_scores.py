@@ -35,9 +35,9 @@ PROBES = 6
 # Words of the corpus for each block of the filter.
 BLOCK_WORDS = 1_000_000
 # Largest model that is sent to the workers whole.
-LIMIT_BYTES = 512 * 1024 * 1024
+LIMIT_BYTES = 256 * 1024 * 1024
 # Text bytes that a worker counts together.
-COUNTED_TOGETHER = 24_000_000
+COUNTED_TOGETHER = 8_000_000
 # Stands after the last word of every text, and so before the first word of the next.
 END = mix(np.array([12345], dtype=np.uint64))[0]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
