@@ -36,8 +36,9 @@ PROBES = 6
 BLOCK_WORDS = 1_000_000
 # Largest model that is sent to the workers whole.
 LIMIT_BYTES = 256 * 1024 * 1024
-# Text bytes that a worker counts together.
-COUNTED_TOGETHER = 8_000_000
+# Text bytes that a worker counts, and scores, together.
+COUNTED_TOGETHER = 6_000_000
+SCORED_TOGETHER = 1_500_000
 # Stands after the last word of every text, and so before the first word of the next.
 END = mix(np.array([12345], dtype=np.uint64))[0]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -180,7 +181,9 @@ def scored_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", tex
         size = marks.agg(F.coalesce(F.sum(F.length("marks")), F.lit(0))).first()[0]
         if 16 * distinct + size <= limit:
             known = words.toArrow().sort_by("word")
-            model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(), PairFilter(marks.toArrow(), blocks)))
+            counts = known["n"].to_numpy()
+            counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+            model = spark.sparkContext.broadcast((known["word"].to_numpy(), counts, PairFilter(marks.toArrow(), blocks)))
             return _scored_by_filter(rows, model, total, distinct, pair_weight).withColumnRenamed("id", id_col)
     return _scored_by_joins(rows, words, lists, total, distinct, pair_weight, folder).withColumnRenamed("id", id_col)
 
@@ -188,11 +191,11 @@ def scored_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", tex
 def _scored_by_filter(rows: DataFrame, model, total: int, distinct: int, weight: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, pair_filter = model.value
-        for part in bounded_parts(batches, 0):
+        for part in bounded_parts(batches, 0, SCORED_TOGETHER):
             tokens, pairs, starts = _tokens(part.column(0).to_pylist())
             asked, inverse = np.unique(tokens.view(np.int64), return_inverse=True)
             at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
-            own = np.where(words[at] == asked, counts[at], 0)[inverse] if distinct else np.zeros(len(tokens))
+            own = np.where(words[at] == asked, counts[at].astype(np.int64), 0)[inverse] if distinct else np.zeros(len(tokens))
             before = _before(own)
             base = (own + 1) / (total + distinct + 1)
             share = np.minimum(_level_count(pair_filter.levels(pairs)) / np.maximum(before, 1), 1)
