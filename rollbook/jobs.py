@@ -22,10 +22,11 @@ from rollbook.functions.fields import nested_value as nested_value_expr
 from rollbook.operators import absences, calendars, employment, loads, metrics
 from rollbook.plans import audits, presence
 from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
-from rollbook.plans.refresh import RefreshPaths, accumulate_dropped_audit, weekly_refresh
+from rollbook.plans.refresh import ATTENDANCE_TABLE, accumulate_dropped_audit, weekly_refresh
 from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
                                as_date, fall_year_of, work_folder)
 from rollbook.sources import calendar_db, reports, sinks
+from rollbook.sources.releases import Releases
 from rollbook.sources.tables import Inputs
 
 KEY = ("company", "fall_year", "emp_id")
@@ -549,9 +550,6 @@ def merge_counts(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame
     return loads.merge_counts(target, incoming)
 
 
-ATTENDANCE_TABLE = "employee_attendance"
-
-
 def varchar_widths(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None) -> DataFrame:
     """Longest value of each declared text column of the attendance result and the width to declare."""
     run = _run(spark, folder, as_of, fall_year)
@@ -595,9 +593,9 @@ def typed_result_publish(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 
 def attendance_weekly_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                               output: str | None = None) -> DataFrame:
-    """Weekly run: quarantine, replace the year's partitions, merge the audit, log the run."""
-    paths = RefreshPaths.under(output or work_folder(spark, "weekly_refresh"))
-    return weekly_refresh(Inputs(spark, folder), paths, as_of).select(*ATTENDANCE_COLUMNS)
+    """Weekly run: quarantine, attendance of the year, merged audit and run log, made current together."""
+    releases = Releases(spark, output or work_folder(spark, "weekly_refresh"))
+    return weekly_refresh(Inputs(spark, folder), releases, as_of).select(*ATTENDANCE_COLUMNS)
 
 
 def dropped_employee_audit_accumulate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fall_year=None,

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators import absences, calendars, employment, metrics
@@ -38,8 +38,10 @@ class AttendanceRun:
     def __init__(self, inputs: Inputs, as_of=DEFAULT_AS_OF, fall_years=None,
                  hours_per_day: float = DEFAULT_HOURS_PER_DAY, *, inclusive_leave: bool = False,
                  count_spanning_leave: bool = False, merge_overlaps: bool = False,
-                 clip_to_employment: bool = False, shared_calendars: calendars.Calendars | None = None):
+                 clip_to_employment: bool = False, shared_calendars: calendars.Calendars | None = None,
+                 time_off_range: Observation | None = None):
         self.inputs = inputs
+        self._time_off_range = time_off_range
         self._shared_calendars = shared_calendars
         self.as_of = as_date(as_of)
         if fall_years is None:
@@ -145,6 +147,9 @@ class AttendanceRun:
         days = absences.days_outside_leave(self.daily_time_off, self.leave_spans)
         if self.clip_to_employment:
             days = absences.working_day_time_off(days, self.calendars, self.members)
+        if self._time_off_range is not None:
+            # Taken while the attendance is written, without a job of its own.
+            days = days.observe(self._time_off_range, F.min("time_off_date").alias("first_day"), F.max("time_off_date").alias("last_day"))
         return days
 
     @cached_property

@@ -431,7 +431,7 @@ ATTENDANCE_CLIPPED_TO_EMPLOYMENT_SQL = variant_sql(
     clip_to_employment=True)
 
 MERGED_LEAVE_DAYS_SQL = with_ctes("""
-, r AS (SELECT company, fall_year, emp_id, start_ordinal AS s, end_ordinal AS e FROM lspans
+, r AS (SELECT DISTINCT company, fall_year, emp_id, start_ordinal AS s, end_ordinal AS e FROM lspans
         WHERE start_ordinal IS NOT NULL AND end_ordinal IS NOT NULL),
 o AS (SELECT *, max(e) OVER (PARTITION BY company, fall_year, emp_id ORDER BY s, e
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),

@@ -6,11 +6,15 @@ ID '007' into 7), surrounding spaces are kept, and a repeating group declared as
 reads a single item as a one-element array. The result has the same shape as the
 landed report tables, so the flatteners in `rollbook.sources.reports` apply unchanged.
 
-Parallelism is across files: each document is parsed by one task.
+An entry that cannot be parsed never costs its neighbours: the readers return all others, and
+`damaged` lists it. Files are parsed by one task each. Documents that arrive as text in a table
+(`document_entries`) are cut into entries first, so they share files and spread over tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -60,23 +64,68 @@ TIME_OFF_SCHEMA = StructType([
     _s("wd:Sum_of_Hours"),
 ])
 
+CORRUPT = "_corrupt_record"
+OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": NULL_MARKER, "columnNameOfCorruptRecord": CORRUPT}
+# One entry: up to its end tag, the next entry's start or the end of the text.
+ENTRY = rf"(?s)<{ROW_TAG}[ >].*?(</{ROW_TAG}>|(?=<{ROW_TAG}[ >])|\z)"
+
 SCHEMAS = {"roster": ROSTER_SCHEMA, "leaves": LEAVE_SCHEMA, "time_off": TIME_OFF_SCHEMA}
 
 
+def _file_entries(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """Parsed and damaged entries of every XML file under `path`, with `_file` and `_landed`."""
+    schema = StructType([*SCHEMAS[report].fields, _s(CORRUPT)])
+    # The newer parser gives up a whole file at its first damaged entry.
+    raw = (spark.read.format("xml").schema(schema).options(basePath=path, rowTag=ROW_TAG, useLegacyXMLParser="true", **OPTIONS).load(path))
+    name, landed = F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1), F.col("_metadata.file_modification_time")
+    return raw.select("*", (F.col("source_file").cast("string") if "source_file" in raw.columns else name).alias("_file"),
+                      (F.col("landed_at").cast("timestamp") if "landed_at" in raw.columns else landed).alias("_landed"))
+
+
 def read_xml_entries(spark: SparkSession, path: str, report: str) -> DataFrame:
     """Raw report entries of every XML file under `path`, with source_file and landed_at.
 
-    source_file is the file's name; landed_at its modification time.
+    Both come from folders named `source_file=<name>/landed_at=<time>` where files are laid out
+    so; otherwise they are the file's own name and modification time. Damaged entries are left
+    out, see `staged_xml_reports`.
+    """
+    return readable(_file_entries(spark, path, report), report)
+
+
+def staged_xml_reports(spark: SparkSession, root: str, staging: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Parse the files in `root` (roster/, leaves/, time_off/) once, into `staging`.
+
+    Returns the readable entries by report, and the damaged ones of all reports: `report`,
+    `source_file` and `entry`, the text.
     """
-    schema = SCHEMAS[report]
-    raw = (spark.read.option("basePath", path).format("xml").schema(schema).option("rowTag", ROW_TAG)
-           .option("ignoreSurroundingSpaces", False).option("nullValue", NULL_MARKER).load(path))
-    file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    # Files laid out one folder per report file (source_file=<name>/) take the folder's name.
-    name = F.col("source_file") if "source_file" in raw.columns else file_name
-    raw = raw.select("*", name.alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"))
+    parsed = {}
+    for report in SCHEMAS:
+        _file_entries(spark, f"{root}/{report}", report).write.parquet(f"{staging}/{report}")
+        parsed[report] = spark.read.parquet(f"{staging}/{report}")
+    return ({report: readable(entries, report) for report, entries in parsed.items()},
+            reduce(DataFrame.union, [damaged(entries, report) for report, entries in parsed.items()]))
+
+
+def document_entries(documents: DataFrame, report: str) -> DataFrame:
+    """Parsed and damaged entries of XML documents held as text in `xml`, beside `source_file` and `landed_at`.
+
+    A document may break off, and a file may be spread over several documents.
+    """
+    schema = StructType([*SCHEMAS[report].fields, _s(CORRUPT)])
+    entries = documents.select("source_file", "landed_at", F.explode(F.regexp_extract_all("xml", F.lit(ENTRY), F.lit(0))).alias("entry"))
+    parsed = entries.select(F.col("source_file").alias("_file"), F.col("landed_at").alias("_landed"), F.from_xml("entry", schema, OPTIONS).alias("parsed"))
+    return parsed.select("_file", "_landed", "parsed.*")
+
+
+def damaged(entries: DataFrame, report: str) -> DataFrame:
+    """`report`, `source_file` and text of the damaged ones of parsed entries."""
+    return entries.where(_c(CORRUPT).isNotNull()).select(F.lit(report).alias("report"), F.col("_file").alias("source_file"), _c(CORRUPT).alias("entry"))
+
+
+def readable(entries: DataFrame, report: str) -> DataFrame:
+    """The readable ones of parsed entries, in the shape of the landed report table."""
     shape = {"roster": _roster_shape, "leaves": _leave_shape, "time_off": _time_off_shape}[report]
-    return shape(raw)
+    return shape(entries.where(_c(CORRUPT).isNull()))
 
 
 def _c(name: str):
@@ -90,7 +139,7 @@ def _nested_shape(name: str):
 
 def _roster_shape(raw: DataFrame) -> DataFrame:
     return raw.select(
-        F.col("_file").alias("source_file"), F.col("_mtime").alias("landed_at"),
+        F.col("_file").alias("source_file"), F.col("_landed").alias("landed_at"),
         _c("wd:Report_Date").alias("report_date"), _c("wd:Status").alias("worker_status"),
         _c("wd:Emp_ID").alias("emp_id"), _nested_shape("wd:Worker").alias("worker"),
         _c("wd:Last_Name").alias("last_name"), _c("wd:First_Name").alias("first_name"),
@@ -109,7 +158,7 @@ def _leave_shape(raw: DataFrame) -> DataFrame:
         F.struct(g["wd:Manager"]["wd:Instance"].alias("instance")).alias("manager"),
         g["wd:businessTitle"].alias("business_title"))
     return raw.select(
-        F.col("_file").alias("source_file"), F.col("_mtime").alias("landed_at"), group.alias("worker_group"),
+        F.col("_file").alias("source_file"), F.col("_landed").alias("landed_at"), group.alias("worker_group"),
         F.struct(_c("wd:Worker")["wd:Instance"].alias("instance")).alias("worker"),
         _c("wd:Last_Day_of_Work").alias("last_day_of_work"), _c("wd:First_Day").alias("first_day"),
         _c("wd:Estimated_Last_Day").alias("estimated_last_day"), _c("wd:Actual_Last_Day").alias("actual_last_day"),
@@ -127,7 +176,7 @@ def _time_off_shape(raw: DataFrame) -> DataFrame:
         return F.struct(_c(name)["_wd:Descriptor"].alias("descriptor"))
 
     return raw.select(
-        F.col("_file").alias("source_file"), F.col("_mtime").alias("landed_at"), desc("wd:Worker").alias("worker"),
+        F.col("_file").alias("source_file"), F.col("_landed").alias("landed_at"), desc("wd:Worker").alias("worker"),
         _c("wd:Worker_Status").alias("worker_status"), _c("wd:Employee_ID").alias("employee_id"),
         _c("wd:Hire_Date").alias("hire_date"), _c("wd:termination_date").alias("termination_date"),
         desc("wd:Job_Profile").alias("job_profile"), desc("wd:Company").alias("company"),

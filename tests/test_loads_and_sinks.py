@@ -135,16 +135,18 @@ def test_accumulate_distinct_rerun_adds_nothing(spark, folder):
 
 
 def test_run_log_appends_and_never_rewrites(spark, folder):
-    log = f"{folder}/log"
-    start = dt.datetime(2024, 3, 4, 6, 0)
-    sinks.append_run_log(spark, log, "p", "j", "Scheduled", "10.0.0.1", True, start,
-                         start + dt.timedelta(seconds=90), 12)
-    sinks.append_run_log(spark, log, "p", "j", "Manual", "10.0.0.1", False, start,
-                         start + dt.timedelta(seconds=5), None)
-    rows = spark.read.parquet(log).orderBy("run_id").collect()
-    assert [(r["run_id"], r["success_failure"], r["duration_sec"], r["rows_written"]) for r in rows] == [
-        (1, "Success", 90.0, 12), (2, "Failure", 5.0, None)]
-    assert all(r["start_time"] <= r["end_time"] for r in rows)
+    from rollbook.sources.releases import Releases
+    releases = Releases(spark, f"{folder}/tables")
+    with releases.run("p", "j") as run:
+        run.rows_written = run.write(spark.range(12), "numbers", 2023)
+    with pytest.raises(ValueError), releases.run("p", "j", "Manual"):
+        raise ValueError("made to fail")
+    rows = releases.run_log().orderBy("run_id").collect()
+    assert [(r["run_id"], r["job_type"], r["success_failure"], r["rows_written"]) for r in rows] == [
+        (1, "Scheduled", "Success", 12), (2, "Manual", "Failure", None)]
+    assert all((r["end_time"] - r["start_time"]).total_seconds() == r["duration_sec"] >= 0 for r in rows)
+    assert releases.current("numbers").count() == releases.current("numbers", 2023).count() == 12
+    assert releases.current("numbers", 2024) is None
 
 
 def test_union_distinct_by_name(spark):
@@ -179,33 +181,38 @@ def test_published_table_reads_back_as_the_conformed_rows(spark, sf001):
 
 def test_failed_refresh_logs_the_failure_and_reraises(spark, folder):
     import builders
-    from rollbook.plans.refresh import RefreshPaths, weekly_refresh
+    from rollbook.plans.refresh import weekly_refresh
+    from rollbook.sources.releases import Releases
     # A scope table without its calendar columns makes the run fail while planning.
     broken = spark.createDataFrame([("A",)], "company string")
     inputs = builders.inputs(spark, company_scopes=broken,
                              roster_entries=builders.roster(spark, [("E1", "A", "N", "2019-08-01", "2019-08-01", None)]))
-    paths = RefreshPaths.under(f"{folder}/refresh")
+    releases = Releases(spark, f"{folder}/refresh")
     with pytest.raises(Exception):
-        weekly_refresh(inputs, paths, dt.date(2023, 9, 2))
-    rows = spark.read.parquet(paths.run_log).collect()
+        weekly_refresh(inputs, releases, dt.date(2023, 9, 2))
+    rows = releases.run_log().collect()
     assert [(r["process_name"], r["success_failure"], r["rows_written"]) for r in rows] == [
         ("attendance_weekly", "Failure", None)]
-    assert sinks.read_or_none(spark, paths.attendance) is None
+    assert releases.current("attendance") is None
 
 
 def test_refresh_rerun_is_stable_and_leaves_other_years(spark, data_root, folder):
     from rollbook import jobs
+    from rollbook.sources.releases import Releases
     small = f"{data_root}/sf0.001"
     out = f"{folder}/published"
     first = _rows_of(jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2024, 3, 15), output=out))
     jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2025, 3, 15), output=out)
     again = jobs.attendance_weekly_refresh(spark, small, as_of=dt.date(2025, 3, 15), output=out)
-    table = spark.read.parquet(f"{out}/attendance")
+    releases = Releases(spark, out)
+    table = releases.current("attendance")
     assert _rows_of(table.where(F.col("fall_year") == 2023).select(*again.columns)) == first
     assert _rows_of(table.where(F.col("fall_year") == 2024).select(*again.columns)) == _rows_of(again)
     assert _rows_of(again) == _rows_of(jobs.employee_attendance(spark, small, as_of=dt.date(2025, 3, 15)))
-    log = spark.read.parquet(f"{out}/run_log").orderBy("run_id").collect()
-    assert [r["success_failure"] for r in log] == ["Success"] * 3
+    log = releases.run_log().orderBy("run_id").collect()
+    assert [(r["success_failure"], r["rows_written"]) for r in log] == [("Success", len(first))] + [("Success", again.count())] * 2
+    days = jobs.time_off_date_range(spark, small, as_of=dt.date(2025, 3, 15)).agg(F.min("first_date"), F.max("last_date")).first()
+    assert (log[2]["first_time_off"], log[2]["last_time_off"]) == tuple(days)
 
 
 def _rows_of(df):

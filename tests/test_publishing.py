@@ -9,6 +9,7 @@ import builders
 from rollbook import jobs
 from rollbook.plans import refresh
 from rollbook.plans.attendance import AttendanceRun
+from rollbook.sources.releases import Releases, Run
 
 AS_OF = dt.date(2023, 9, 25)
 # The first working day is a Friday, the run date a Monday.
@@ -36,27 +37,47 @@ def test_repeated_roster_rows_count_once(spark):
 
 
 def test_refresh_replaces_the_whole_year_and_keeps_names_as_text(spark, tmp_path):
-    paths = refresh.RefreshPaths.under(f"{tmp_path}/{uuid.uuid4().hex}")
+    releases = Releases(spark, f"{tmp_path}/{uuid.uuid4().hex}")
     second = ("E1", "007", "North", "2019-08-01", "2019-08-01", None)
-    both = refresh.weekly_refresh(_inputs(spark, [STAYS, second]), paths, AS_OF)
+    both = refresh.weekly_refresh(_inputs(spark, [STAYS, second]), releases, AS_OF)
     assert {r["company"] for r in both.collect()} == {"A", "007"}
-    left = refresh.weekly_refresh(_inputs(spark, [second]), paths, AS_OF)
+    left = refresh.weekly_refresh(_inputs(spark, [second]), releases, AS_OF)
     assert [r["company"] for r in left.collect()] == ["007"]
 
 
-def test_failure_after_the_computation_leaves_the_published_table(spark, tmp_path, monkeypatch):
-    paths = refresh.RefreshPaths.under(f"{tmp_path}/{uuid.uuid4().hex}")
-    before = refresh.weekly_refresh(_inputs(spark, [STAYS]), paths, AS_OF).collect()
-
-    def fails(*_):
-        raise RuntimeError("made to fail")
-
-    monkeypatch.setattr(refresh, "accumulate_dropped_audit", fails)
-    with pytest.raises(RuntimeError):
-        refresh.weekly_refresh(_inputs(spark, [STAYS, ("E2", *STAYS[1:])]), paths, AS_OF)
-    assert spark.read.parquet(paths.attendance).count() == len(before)
-    log = spark.read.parquet(paths.run_log).orderBy("run_id").collect()
-    assert [r["success_failure"] for r in log] == ["Success", "Failure"]
+@pytest.mark.parametrize("step", ["attendance", "quarantine", "dropped_audit", "log"])
+def test_a_failure_at_any_step_changes_nothing_but_the_log(spark, tmp_path, monkeypatch, step):
+    releases = Releases(spark, f"{tmp_path}/{uuid.uuid4().hex}")
+    late = ("LATE", "A", "North", "2024-08-01", "2024-08-01", None)
+    refresh.weekly_refresh(_inputs(spark, [STAYS, late]), releases, AS_OF)
+    tables = ("attendance", "quarantine", "dropped_audit")
+    before = [sorted(map(tuple, releases.current(t).collect())) for t in tables]
+    write, log = Run.write, Run._log
+
+    def fails(run, rows, table, part):
+        if table == step:
+            raise RuntimeError("made to fail")
+        return write(run, rows, table, part)
+
+    def fails_to_log(run, success):
+        if success and step == "log":
+            raise RuntimeError("made to fail")
+        log(run, success)
+
+    monkeypatch.setattr(Run, "write", fails)
+    monkeypatch.setattr(Run, "_log", fails_to_log)
+    changed = _inputs(spark, [STAYS, ("E2", *STAYS[1:]), ("LATER", *late[1:]), (None, *STAYS[1:])])
+    for _ in range(2):
+        with pytest.raises(RuntimeError):
+            refresh.weekly_refresh(changed, releases, AS_OF)
+    assert [sorted(map(tuple, releases.current(t).collect())) for t in tables] == before
+    runs = releases.run_log().orderBy("run_id").collect()
+    assert [(r["run_id"], r["success_failure"], r["rows_written"]) for r in runs] == [(1, "Success", 1), (2, "Failure", None), (3, "Failure", None)]
+    monkeypatch.undo()
+    refresh.weekly_refresh(changed, releases, AS_OF)
+    assert {r["emp_id"] for r in releases.current("attendance").collect()} == {"E0", "E2"}
+    assert {r["emp_id"] for r in releases.current("dropped_audit").collect()} == {"LATE", "LATER"}
+    assert {r["part"] for r in releases.superseded().collect()} == {f"{t}/2023" for t in tables}
 
 
 def test_backfill_and_quarantine_are_written(spark, sf001, tmp_path):
