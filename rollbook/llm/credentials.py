@@ -31,7 +31,7 @@ _HEX_ONLY = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256)
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://(?:([^\s/?#:@"'<>\\]*):([^\s/?#"'<>\\]+)@)?[A-Za-z0-9._:@-]+""")
 _ADDRESS = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>,;|]*""")
 _IDENTIFIER = re.compile(r"\b(?:client|account|user|access|key)[_-]?id[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9_.@-]{4,})", re.IGNORECASE | re.ASCII)
-_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/_=-]{32,}")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{32,}")
 # Shorter ones, down to the usual least length of a password, mix small letters, capitals and digits.
 _SHORT_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
                            r"[A-Za-z0-9+/_=-]{8,31}(?![A-Za-z0-9+/_=-])")

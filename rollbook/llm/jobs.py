@@ -77,7 +77,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = passages.without_repeated_passages(_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["b"] - r["a"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

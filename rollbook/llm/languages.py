@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 DISCOUNT = 0.75
-# Most frequent n-grams that a model keeps over all languages; bounds what is sent to workers.
-MODEL_GRAMS = 1_000_000
 _BLANK = 32
 
 
@@ -55,13 +53,42 @@ def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, owner
 
 
+class GramTable:
+    """Numbers by n-gram and language in sorted arrays; takes room only for n-grams that a language has."""
+
+    def __init__(self, grams: np.ndarray, language: np.ndarray, *values: np.ndarray):
+        """The arrays are sorted by n-gram and then language, without repeats."""
+        self.keys, starts = np.unique(grams, return_index=True)
+        self.starts = np.append(starts, len(grams))
+        self.language, self.values = language.astype(np.uint16), [v.astype(np.float32) for v in values]
+
+    def rows(self, wanted: np.ndarray, languages: int) -> list[np.ndarray]:
+        """For each kind of value, one row per wanted n-gram with a column for every language."""
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        sizes = np.where(self.keys[at] == wanted, self.starts[at + 1] - self.starts[at], 0)
+        row = np.repeat(np.arange(len(wanted)), sizes)
+        flat = np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(row))
+        found = np.zeros((len(self.values), len(wanted), languages))
+        for out, values in zip(found, self.values, strict=True):
+            out[row, self.language[flat]] = values[flat]
+        return list(found)
+
+
+def _summed(grams: np.ndarray, language: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct (n-gram, language) in order, with the sums of their values."""
+    order = np.lexsort((language, grams))
+    grams, language = grams[order], language[order]
+    starts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (language[1:] != language[:-1])))
+    return grams[starts], language[starts], *(np.add.reduceat(v[order], starts) for v in values)
+
+
 @dataclass
 class LanguageModels:
-    """Counts of every language side by side: `tables[n]` holds sorted n-grams, numerators by language."""
+    """Counts of every language: for n-grams of each length, and for the letters before their last one."""
 
     languages: list[str]
-    tables: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    tables: list[GramTable]
+    contexts: list[GramTable]
     usual: np.ndarray
     spread: np.ndarray
 
@@ -72,42 +99,35 @@ class LanguageModels:
         Lower orders count the distinct letters before an n-gram, which the highest order shows.
         """
         tables, contexts = [], []
+        first = grams, language, counts = _summed(grams, language, counts)
         for n in range(ORDER, 0, -1):
-            keys, at = np.unique(grams, return_inverse=True)
-            table = np.zeros((len(keys), len(languages)))
-            np.add.at(table, (at, language), counts)
-            before, to = np.unique(keys >> np.uint64(16), return_inverse=True)
-            totals, kinds = np.zeros((len(before), len(languages))), np.zeros((len(before), len(languages)))
-            np.add.at(totals, to, table)
-            np.add.at(kinds, to, table > 0)
-            tables.append((keys, table))
-            contexts.append((before, totals, kinds))
+            tables.append(GramTable(grams, language, counts))
+            contexts.append(GramTable(*_summed(grams >> np.uint64(16), language, counts, np.ones(len(grams)))))
             if n > 1:
-                mask = np.uint64((1 << 16 * (n - 1)) - 1)
-                seen = np.unique(np.stack([grams, language.astype(np.uint64)]), axis=1)
-                grams, language = seen[0] & mask, seen[1].astype(np.int64)
-                counts = np.ones(len(grams))
+                grams, language, counts = _summed(grams & np.uint64((1 << 16 * (n - 1)) - 1), language, np.ones(len(grams)))
         models = LanguageModels(languages, tables[::-1], contexts[::-1], np.zeros(0), np.zeros(0))
-        keys, table = models.tables[-1]
-        bits = models.bits(keys)
-        total = np.maximum(table.sum(axis=0), 1)
-        models.usual = (table * bits).sum(axis=0) / total
-        models.spread = np.sqrt(np.maximum((table * bits ** 2).sum(axis=0) / total - models.usual ** 2, 0))
+        sums = np.zeros((3, len(languages)))
+        for start in range(0, len(first[0]), 100_000):
+            grams, language, counts = (a[start:start + 100_000] for a in first)
+            keys, at = np.unique(grams, return_inverse=True)
+            bits = models.bits(keys)[at, language]
+            for i in range(3):
+                sums[i] += np.bincount(language, weights=counts * bits ** i, minlength=len(languages))
+        models.usual = sums[1] / np.maximum(sums[0], 1)
+        models.spread = np.sqrt(np.maximum(sums[2] / np.maximum(sums[0], 1) - models.usual ** 2, 0))
         return models
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """-log2 of each n-gram's last letter given the letters before it, by language."""
         chance = np.full((len(grams), len(self.languages)), 1 / 65536)
-        for n, ((keys, table), (before, totals, kinds)) in enumerate(zip(self.tables, self.contexts, strict=True), 1):
-            own = grams & np.uint64((1 << 16 * n) - 1) if n < 4 else grams
-            count = _rows(keys, table, own)
-            context = own >> np.uint64(16)
-            total = _rows(before, totals, context)
+        for n, (table, contexts) in enumerate(zip(self.tables, self.contexts, strict=True), 1):
+            own = grams & np.uint64((1 << 16 * n) - 1) if n < ORDER else grams
+            count, = table.rows(own, len(self.languages))
+            total, kinds = contexts.rows(own >> np.uint64(16), len(self.languages))
             known = total > 0
             safe = np.where(known, total, 1)
             seen = np.maximum(count - DISCOUNT, 0) / safe
-            left = DISCOUNT * _rows(before, kinds, context) / safe
-            chance = np.where(known, seen + left * chance, chance)
+            chance = np.where(known, seen + DISCOUNT * kinds / safe * chance, chance)
         return -np.log2(chance)
 
     def judge(self, texts: list[str]) -> pd.DataFrame:
@@ -125,11 +145,6 @@ class LanguageModels:
         return pd.DataFrame({"best": best, "entropy": least, "length": length, "score": score, "letters": letters})
 
 
-def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], 0)
-
-
 def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
     start = size = 0
     for i, text in enumerate(texts):
@@ -150,21 +165,22 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"lang": lang, "gram": keys.view(np.int64), "n": counts})
 
 
-def language_models(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    model_grams: int = MODEL_GRAMS) -> LanguageModels | None:
+def language_models(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels | None:
     """Models of every language in `labelled`, from the n-gram counts of all its whole texts.
 
-    Rows without text or language are left out; with none left there is no model. The driver
-    gets the `model_grams` most frequent n-grams, counted over all rows.
+    Rows without text or language are left out; with none left there is no model. Every n-gram of
+    every language counts, so a rare language keeps its model beside frequent ones. Models take
+    about 40 bytes per n-gram and language, and grow with the alphabets in use far more slowly
+    than with the number of texts.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    grams = (rows.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "lang", "gram").limit(model_grams)).toPandas()
-    if grams.empty:
+    grams = rows.mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    if not grams.num_rows:
         return None
-    languages = sorted(grams["lang"].unique())
-    return LanguageModels.fitted(languages, grams["gram"].to_numpy().view(np.uint64),
-                                 np.searchsorted(np.array(languages, dtype=object), grams["lang"].to_numpy(dtype=object)), grams["n"].to_numpy(dtype=float))
+    coded = grams["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(coded.dictionary.to_pylist())
+    place = np.array([languages.index(name) for name in coded.dictionary.to_pylist()])
+    return LanguageModels.fitted(languages, grams["gram"].to_numpy().view(np.uint64), place[coded.indices.to_numpy()], grams["n"].to_numpy().astype(float))
 
 
 def identified_languages(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text",

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.components import connected_components
 from rollbook.llm.hashing import mix, shingle_sets
-from rollbook.settings import materialize, work_folder
+from rollbook.llm.scratch import Scratch
 
 COORDINATES = 64
 # Members of one family that one task compares at a time, and those that every block shares.
@@ -56,12 +56,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     have no shingles, link with nothing and are kept. Rows that repeat an id count as one
     document. A row without an id links with nothing and is kept. Other columns are not read.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    folder = work_folder(spark, "near-duplicates")
-    own.mapInPandas(lambda batches: _sketches(batches, words), "id long, n long, f1 long, f2 long, tokens array<long>") \
-        .write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    sketches = scratch.kept(own.mapInPandas(lambda batches: _sketches(batches, words), "id long, n long, f1 long, f2 long, tokens array<long>"))
 
     usable = sketches.where("n > 0 and id is not null")
     classes = usable.groupBy("n", "f1", "f2").agg(F.min("id").alias("rep"))
@@ -69,15 +66,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     chosen = classes.select(F.col("rep").alias("id"), F.col("f1").alias("g1"), F.col("f2").alias("g2"))
     signatures = (usable.join(chosen, "id").where("f1 = g1 and f2 = g2")
                   .groupBy(F.col("id").alias("rep")).agg(F.min("tokens").alias("tokens")))
-    families = _families(signatures, required_matches(similarity), folder)
-    links = _confirmed(own, families, words, Fraction(str(similarity)), folder)
+    families = _families(signatures, required_matches(similarity), scratch)
+    links = _confirmed(own, families, words, Fraction(str(similarity)), scratch)
 
     same_set = members.where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
-    found = connected_components(links.union(same_set))
-    return (sketches.join(found, sketches.id == found.node, "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id"),
-                    F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
+    found = connected_components(links.union(same_set), scratch)
+    return scratch.result(
+        sketches.join(found, sketches.id == found.node, "left")
+        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+                F.coalesce("component", "id").alias("component_id"),
+                F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
 
 
 def _sketches(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -113,34 +111,30 @@ def _band_keys(matches: int) -> Column:
     return F.array(*[F.xxhash64(*[F.get("tokens", F.lit(i)) for i in range(band, COORDINATES, bands)]) for band in range(bands)])
 
 
-def _families(signatures: DataFrame, matches: int, folder: str) -> DataFrame:
+def _families(signatures: DataFrame, matches: int, scratch: Scratch) -> DataFrame:
     """`rep`, `family` of every class that agrees with another on enough coordinates."""
-    spark = signatures.sparkSession
     keys = signatures.select("rep", F.posexplode(_band_keys(matches)).alias("band", "key"))
     pivots = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("rep", "key").alias("order"), F.col("rep"))).alias("p"),
                                       F.count("*").alias("size"))
               .where("size > 1").select("key", F.col("p.rep").alias("pivot"), "size"))
-    keys.join(pivots, "key").write.parquet(f"{folder}/lists")
-    lists = spark.read.parquet(f"{folder}/lists")
+    lists = scratch.kept(keys.join(pivots, "key"))
     edges = lists.where("rep != pivot").select("rep", "pivot").distinct()
     agreeing = (edges.join(signatures, "rep")
                 .join(signatures.select(F.col("rep").alias("pivot"), F.col("tokens").alias("others")), "pivot")
                 .where(F.size(F.array_intersect("tokens", "others")) >= matches))
-    found = connected_components(agreeing.select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
+    found = connected_components(agreeing.select(F.col("rep").alias("a"), F.col("pivot").alias("b")), scratch)
     # A list of two is settled by its pivot; in longer ones, members of different groups have yet to meet.
     labelled = (lists.where("size > 2").join(found, F.col("rep") == F.col("node"), "left")
                 .select("key", "band", "rep", F.coalesce("component", "rep").alias("group")))
-    rest = _compared(labelled, signatures, matches, folder)
-    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
-    return materialize(found.select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    rest = _compared(labelled, signatures, matches, scratch)
+    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest), scratch)
+    return scratch.kept(found.select(F.col("node").alias("rep"), F.col("component").alias("family"))
                        .union(found.select(F.col("component").alias("rep"), F.col("component").alias("family")).distinct()))
 
 
-def _compared(lists: DataFrame, signatures: DataFrame, matches: int, folder: str) -> DataFrame:
+def _compared(lists: DataFrame, signatures: DataFrame, matches: int, scratch: Scratch) -> DataFrame:
     """Links `a`, `b` that join different groups of a list, from comparing all their members."""
-    spark = lists.sparkSession
-    _unsettled(lists).write.parquet(f"{folder}/unsettled")
-    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    unsettled = scratch.kept(_unsettled(lists))
     whole = unsettled
     if matches > 1:
         # Members of a long list meet only where they share a second key.
@@ -172,7 +166,7 @@ def _compared(lists: DataFrame, signatures: DataFrame, matches: int, folder: str
                     if np.count_nonzero(equal >= matches) > b - a:
                         yield _trees(reps[a:b], equal >= matches)
 
-    return materialize(cells.mapInPandas(run, "a long, b long"))
+    return scratch.kept(cells.mapInPandas(run, "a long, b long"))
 
 
 def _unsettled(lists: DataFrame) -> DataFrame:
@@ -202,16 +196,14 @@ def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def _confirmed(own: DataFrame, families: DataFrame, words: int, similarity: Fraction, folder: str) -> DataFrame:
+def _confirmed(own: DataFrame, families: DataFrame, words: int, similarity: Fraction, scratch: Scratch) -> DataFrame:
     """Links `a`, `b` between classes whose full sets are similar enough, as trees and not as all pairs."""
-    spark = own.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(FILTER_BUCKETS))
     wanted = families.select(F.pmod(F.xxhash64(F.col("rep")), F.lit(FILTER_BUCKETS)).alias("bucket")).distinct()
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     texts = own.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi")
-    (texts.join(families.join(sizes, "family"), F.col("id") == F.col("rep"))
-     .select("family", "rep", "size", "text").write.parquet(f"{folder}/families"))
-    members = (spark.read.parquet(f"{folder}/families")
+    members = (scratch.kept(texts.join(families.join(sizes, "family"), F.col("id") == F.col("rep"))
+                            .select("family", "rep", "size", "text"))
                .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
                .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")))
     schema = "a long, b long"
@@ -223,19 +215,19 @@ def _confirmed(own: DataFrame, families: DataFrame, words: int, similarity: Frac
     anchor = F.pmod(F.xxhash64("rep", F.lit(7)), F.ceil(F.col("size") / ANCHORS)) == 0
     spread = members.withColumn("block", F.explode(F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1))
                                                    .otherwise(F.array("block"))))
-    inside = materialize(spread.select("family", "block", "rep", "text").groupBy("family", "block").applyInPandas(linked, schema))
+    inside = scratch.kept(spread.select("family", "block", "rep", "text").groupBy("family", "block").applyInPandas(linked, schema))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return inside
 
-    found = connected_components(inside)
+    found = connected_components(inside, scratch)
     labelled = (large.join(found, F.col("rep") == F.col("node"), "left")
                 .withColumn("group", F.coalesce("component", "rep")).select("family", "blocks", "block", "rep", "group"))
     largest = (labelled.groupBy("family", "group").agg(F.count("*").alias("n"))
                .groupBy("family").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all"))
                .select("family", F.col("top.group").alias("main"),
                        F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("chunks")))
-    outside = materialize(labelled.join(largest, "family").where("group != main").select("family", "rep").distinct())
+    outside = scratch.kept(labelled.join(largest, "family").where("group != main").select("family", "rep").distinct())
     # Every member outside the main group meets every block; a cell holds one chunk of them and one block.
     grid = large.join(largest.where("chunks > 0"), "family")
     chunk = F.pmod(F.xxhash64("rep", F.lit(11)), F.col("chunks")).cast("int")
@@ -245,7 +237,7 @@ def _confirmed(own: DataFrame, families: DataFrame, words: int, similarity: Frac
                     .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                     .select("family", "block", "chunk", "rep", "text")))
     across = cells.groupBy("family", "block", "chunk").applyInPandas(linked, schema)
-    return inside.union(materialize(across))
+    return inside.union(scratch.kept(across))
 
 
 def _links(group: pd.DataFrame, words: int, similarity: Fraction) -> pd.DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,25 +13,63 @@ from pyspark.sql import functions as F
 from rollbook.settings import materialize
 
 _TYPES = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None)}
+# What a parameter schema may hold; texts about it are not checked.
+KEYWORDS = {"type", "enum", "minimum", "maximum", "properties", "required", "additionalProperties", "items"}
+NOTES = {"title", "description", "default", "examples"}
+# Levels of nested lists and objects that arguments may have.
+DEEPEST = 100
+
+
+def check_schema(schema: dict, at: str = "$") -> None:
+    """Raise ValueError for a keyword or type that `violations` doesn't know, rather than let all values pass."""
+    unknown = sorted(set(schema) - KEYWORDS - NOTES)
+    kinds = schema.get("type", [])
+    unknown += [k for k in (kinds if isinstance(kinds, list) else [kinds]) if k not in _TYPES and k not in ("number", "integer")]
+    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"{at} uses what is not supported: {', '.join(unknown) or 'a schema for additional properties'}")
+    for name, part in schema.get("properties", {}).items():
+        check_schema(part, f"{at}.{name}")
+    if "items" in schema:
+        check_schema(schema["items"], f"{at}[]")
+
+
+def parsed(text: str | None):
+    """Arguments from JSON text. Raises ValueError for what is no JSON (NaN and infinities included) or nested too deeply."""
+    def unknown(name: str):
+        raise ValueError(name)
+
+    depth = deepest = 0
+    for mark in re.findall(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', text or "", re.DOTALL):
+        depth += (mark in ("[", "{")) - (mark in ("]", "}"))
+        deepest = max(deepest, depth)
+    if deepest > DEEPEST:
+        raise ValueError("nested too deeply")
+    value = json.loads(text or "{}", parse_constant=unknown)
+    # Infinite numbers and halves of characters can be read, but not written.
+    canonical(value).encode()
+    return value
 
 
 def canonical(value) -> str:
     """JSON with sorted keys and no blanks, equal for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _fits(value, kind: str) -> bool:
+    if kind in ("number", "integer"):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value == value // 1)
+    return isinstance(value, _TYPES[kind])
 
 
 def violations(value, schema: dict, at: str = "$") -> list[str]:
     """Where a value breaks a JSON schema of types, enums, limits, properties and items."""
-    kind = schema.get("type")
-    number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = {"number": number, "integer": number and float(value).is_integer()}.get(kind) if kind in ("number", "integer") \
-        else kind is None or isinstance(value, _TYPES[kind])
-    if not fits:
-        return [f"{at} is not {kind}"]
+    kinds = schema.get("type")
+    if kinds is not None and not any(_fits(value, kind) for kind in (kinds if isinstance(kinds, list) else [kinds])):
+        return [f"{at} is not {' or '.join(kinds) if isinstance(kinds, list) else kinds}"]
     found = []
-    if "enum" in schema and value not in schema["enum"]:
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         found.append(f"{at} is none of the listed values")
-    if number and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if _fits(value, "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         found.append(f"{at} is out of range")
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -60,7 +99,7 @@ def _record(role, text, calls, call_id, tools: dict[str, dict]) -> tuple[str, li
     for call in calls if calls is not None else ():
         arguments = call["arguments"]
         try:
-            arguments = json.loads(arguments or "{}")
+            arguments = parsed(arguments)
         except ValueError:
             wrong.append(f"{call['id']}: arguments are no JSON")
         else:
@@ -85,8 +124,11 @@ def linked_messages(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     and messages otherwise keep their turns), `json`, and `problems`. Results without a call,
     calls without a result, bad arguments and circular references are problems; the messages
     stay, those in or behind a circular reference at their turns. Null texts and repeated messages stay as they are. Messages without conversation or
-    turn can't be linked and have place null.
+    turn can't be linked and have place null. Arguments that can't be read stay as text. A schema
+    that uses more than types, enums, limits, properties and items raises ValueError.
     """
+    for schema in tools.values():
+        check_schema(schema)
     keys = {c: messages.schema[c].dataType.simpleString() for c in ("conv_id", "turn")}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
