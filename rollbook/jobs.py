@@ -20,7 +20,7 @@ from rollbook.functions.fields import leave_key as leave_key_expr
 from rollbook.functions.fields import leave_length as length_expr
 from rollbook.functions.fields import nested_value as nested_value_expr
 from rollbook.operators import absences, calendars, employment, loads, metrics
-from rollbook.plans import audits, presence
+from rollbook.plans import absence_reports, audits, presence
 from rollbook.plans.attendance import ATTENDANCE_COLUMNS, AttendanceRun
 from rollbook.plans.refresh import ATTENDANCE_TABLE, accumulate_dropped_audit, weekly_refresh
 from rollbook.settings import (BACKFILL_FALL_YEARS, DEFAULT_AS_OF, DEFAULT_CUT, DEFAULT_HOURS_PER_DAY,
@@ -506,6 +506,26 @@ def daily_staff_presence(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return presence.daily_staff_presence(_backfill_run(spark, folder, as_of))
 
 
+def absence_causes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Days lost to leave and to each type of time off, by location and school year."""
+    return absence_reports.absence_causes(_backfill_run(spark, folder, as_of))
+
+
+def absence_spells(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every unbroken spell of absence of each employee, in working days."""
+    return absence_reports.absence_spells(_backfill_run(spark, folder, as_of))
+
+
+def time_off_period_audit(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, periods=absence_reports.AUDIT_PERIODS) -> DataFrame:
+    """Time-off days of every employee in the given periods, next to the published days."""
+    return absence_reports.time_off_period_audit(_backfill_run(spark, folder, as_of), periods)
+
+
+def time_off_load_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the time-off table from all monthly landings; one log row per load."""
+    return absence_reports.time_off_load_history(Inputs(spark, folder).time_off_entries, output or work_folder(spark, "time_off_loads"))
+
+
 def employee_outcome_audit(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Whether each employee of the reports was published or at which step they were dropped."""
     return audits.employee_outcomes(_backfill_run(spark, folder, as_of))

@@ -5,10 +5,10 @@ import pytest
 import compare
 from rollbook import jobs
 from rollbook.operators import calendars_sql, loads_sql
-from rollbook.plans import attendance_sql, audits_sql, presence_sql
+from rollbook.plans import absence_reports_sql, attendance_sql, audits_sql, presence_sql
 from rollbook.sources import reports_sql
 
-MODULES = (attendance_sql, audits_sql, presence_sql, reports_sql, loads_sql, calendars_sql)
+MODULES = (absence_reports_sql, attendance_sql, audits_sql, presence_sql, reports_sql, loads_sql, calendars_sql)
 QUERIES = {n[:-4].lower(): getattr(m, n) for m in MODULES for n in dir(m) if n.endswith("_SQL")}
 
 
