@@ -3,7 +3,8 @@
 A page is read as the sequence of its text blocks. Each block is described by the tags, classes
 and ids above it, by its hashed words and by its length and links. The network reads the whole
 sequence in both directions and labels every block as main text or not. It is trained with
-numpy on page layouts that `practice_page` composes, which takes some seconds and no data.
+numpy on page layouts that `practice_page` composes. Many of these hide all class names, so that
+pages are also understood by their tags, links, telling words and order.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from rollbook.llm.hashing import word_hashes
 
 PATH_BUCKETS = 4096
-WORD_BUCKETS = 512
+WORD_BUCKETS = 1 << 14
 HIDDEN = 24
+# Blocks that are labelled together, padding included, unless one page has more.
+PADDED_BLOCKS = 1 << 16
 PATH_SIZE, WORD_SIZE, PLAIN_SIZE = 24, 4, 3
 
 _TOKEN = re.compile(
@@ -32,10 +35,12 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[/!?a-zA-Z][^>]*>|([^<]+|<)""", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label map mark meter output picture progress q ruby s "
+                    "samp small source span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Tags that end an open one of the same group.
-_ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# Tags that end an open one above them.
+_ENDS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table div section article aside nav header footer main form blockquote pre figure hr".split(), ("p",)) | {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
 @dataclass
@@ -48,7 +53,7 @@ class Block:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order; scripts, styles, comments and the title are no text."""
+    """Text blocks of a page in order; scripts, styles, comments, buttons and the title are no text."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
@@ -65,6 +70,8 @@ def page_blocks(page: str) -> list[Block]:
     for m in _TOKEN.finditer(page):
         text = m[5]
         if text is not None:
+            if any(tag == "button" for tag, _ in stack):
+                continue
             if not parts or not path:
                 path = tuple(name for tag, names in stack if tag not in _INLINE for name in names)
             parts.append(text)
@@ -76,6 +83,8 @@ def page_blocks(page: str) -> list[Block]:
         tag = m[3].lower()
         if tag not in _INLINE:
             flush()
+        elif tag == "br" and parts:
+            parts.append(" ")
         if m[2]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
@@ -102,13 +111,23 @@ FURNITURE = ("ad ads advert advertisement adsense sponsor sponsored promo promot
              "copyright legal header masthead logo top pagination pager tags meta byline skip").split()
 CONTENT = "content main article post entry story body text page single blog news prose markdown document".split()
 _NEUTRAL = "wrapper container row col inner outer box block section wrap layout site app root left center grid item first last".split()
-_PARTS = ("p", "p", "p", "p", "p", "h1", "h2", "h3", "li", "blockquote", "pre", "td", "figcaption", "dd", "div")
+_TAGS = "html body nav header footer aside form article main section ul ol li dl dt dd table tbody tr td th figure figcaption blockquote pre p div h1 h2 h3 h4".split()
+
+# Words that notices, legal lines, menus, adverts and comment sections use, in English, German, French and Spanish.
+NOTICE_WORDS = ("cookie cookies consent accept reject privacy preferences settings partners akzeptieren ablehnen datenschutz einstellungen accepter refuser "
+                "confidentialité aceptar rechazar privacidad").split()
+LEGAL_WORDS = ("© (c) copyright rights reserved terms imprint policy inc. ltd rechte vorbehalten impressum agb droits réservés mentions légales derechos reservados "
+               "aviso legal powered").split()
+OFFER_WORDS = ("subscribe newsletter sign log register login advertisement sponsored sponsor ad share follow download buy sale offer deal discount shop anzeige "
+               "werbung abonnieren anmelden publicité abonnez-vous partager publicidad suscríbete compartir").split()
+COMMENT_WORDS = ("comment comments reply replies responses says said: wrote posted ago thread readers kommentar kommentare antworten schrieb commentaires répondre "
+                 "comentarios responder").split()
 
 
 @lru_cache(maxsize=1)
-def _invented_words() -> list[str]:
-    """Words without meaning, so that practice teaches layouts and not vocabulary."""
-    letters = np.random.default_rng(5).integers(97, 123, (20_000, 9), dtype=np.uint8)
+def invented_words() -> list[str]:
+    """Words without meaning, so that unknown words count neither way."""
+    letters = np.random.default_rng(5).integers(97, 123, (50_000, 9), dtype=np.uint8)
     return [bytes(row[:2 + i % 7]).decode() for i, row in enumerate(letters)]
 
 
@@ -116,48 +135,107 @@ def practice_page(rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """Blocks of an invented page layout, and which of them are main text."""
     blocks: list[Block] = []
     labels: list[int] = []
+    hidden = (0.0, 0.3, 1.0)[rng.integers(3)]
 
-    def words(n: int) -> str:
-        start = int(rng.integers(len(_invented_words()) - n))
-        return " ".join(_invented_words()[start:start + n])
-
-    def some(names) -> str:
+    def some(names):
         return names[rng.integers(len(names))]
 
-    def put(path: list[str], tag: str, n: int, linked: float, label: int) -> None:
-        blocks.append(Block((*path, tag), words(max(1, n)), linked))
+    def chance(share: float) -> bool:
+        return rng.random() < share
+
+    def named(names) -> list[str]:
+        """One or no class name; sites also use names that nobody can know."""
+        return [] if chance(hidden) else [some(names)]
+
+    def put(path: list[str], n: int, linked: float, label: int, telling: list[str] | None = None) -> None:
+        start = rng.integers(len(invented_words()) - n)
+        words = invented_words()[start:start + max(1, n)]
+        if telling:
+            for _ in range(max(1, int(len(words) * rng.uniform(0.08, 0.5)))):
+                words[rng.integers(len(words))] = some(telling)
+        blocks.append(Block(tuple(path), " ".join(words), linked))
         labels.append(label)
 
+    def menu(path: list[str]) -> None:
+        own = [*path, some(("nav", "header", "div", "div", "ul", "aside", "footer", "td")), *named(FURNITURE)]
+        tag = some((["ul", "li"], ["ul", "li"], ["div"], ["p"], ["table", "tr", "td"], []))
+        if chance(0.2):
+            put([*own, some(("h3", "h4", "div", "p"))], int(rng.integers(1, 4)), 0.0, 0)
+        for _ in range(rng.integers(1, 9) if tag else 1):
+            put([*own, *tag], int(rng.integers(1, 12 if chance(0.3) else 4)), some((1.0, 1.0, 0.9, 0.8)), 0)
+
+    def telling_part(path: list[str], telling: list[str]) -> None:
+        own = [*path, some(("div", "div", "section", "p", "footer", "aside", "form", "td")), *named(FURNITURE)]
+        for _ in range(rng.integers(1, 4)):
+            put([*own, *some(([], ["p"], ["div"], ["span"]))], int(rng.integers(2, 40)), some((0.0, 0.0, 0.2, 0.5)), 0, telling)
+
+    def marked_part(path: list[str]) -> None:
+        """Any text, known only by the tag or the class name around it."""
+        own = [*path, some(("nav", "header", "footer", "aside", "form"))] if chance(0.5) else [*path, some(("div", "section", "ul", "p")), some(FURNITURE)]
+        if chance(0.3):
+            own += named(FURNITURE + _NEUTRAL)
+        long_text = chance(0.4)
+        for _ in range(rng.integers(1, 6)):
+            put([*own, *some(([], ["p"], ["li"], ["div"], ["ul", "li"], ["h3"], ["article", "p"]))],
+                int(rng.integers(5, 60)) if long_text else int(rng.integers(1, 8)), float(chance(0.1 if long_text else 0.5)), 0)
+
+    def comments(path: list[str]) -> None:
+        own = [*path, some(("div", "section", "ol", "ul")), *named("comments comment respond replies discussion disqus".split())]
+        put([*own, some(("h2", "h3", "h4", "div", "p"))], int(rng.integers(1, 5)), 0.0, 0, COMMENT_WORDS)
+        tag = some((["div"], ["li"], ["p"], ["li", "div"]))
+        for _ in range(rng.integers(1, 6)):
+            if chance(0.6):
+                put([*own, *tag, *some(([], ["div"], ["p"]))], int(rng.integers(1, 6)), float(chance(0.3)), 0, COMMENT_WORDS if chance(0.6) else None)
+            put([*own, *tag, *some(([], ["p"], ["div"]))], int(rng.integers(2, 70)), 0.0, 0)
+            if chance(0.5):
+                put([*own, *tag, *some(([], ["div"], ["p"]))], 1, float(chance(0.8)), 0, COMMENT_WORDS)
+
     def furniture(path: list[str]) -> None:
         kind = rng.integers(6)
-        own = [*path, some(("nav", "header", "footer", "aside", "form"))] if kind < 3 else [*path, some(("div", "section", "ul", "p")), some(FURNITURE)]
-        if rng.random() < 0.3:
-            own.append(some(FURNITURE if rng.random() < 0.5 else _NEUTRAL))
-        long_text = rng.random() < 0.35
-        for _ in range(rng.integers(1, 7)):
-            inner = [*own, *(["ul"] if rng.random() < 0.4 else []), *(["article"] if rng.random() < 0.05 else [])]
-            put(inner, some(("li", "p", "div", "p", "h3", "button")), int(rng.integers(5, 60)) if long_text else int(rng.integers(1, 8)),
-                float(rng.random() < (0.1 if long_text else 0.6)), 0)
-        if rng.random() < 0.3:
-            blocks.append(Block(tuple(own), words(int(rng.integers(1, 20))), 0.0))
-            labels.append(0)
-
-    outer = ["html", "body"]
+        if kind < 2:
+            menu(path)
+        elif kind < 4:
+            marked_part(path)
+        else:
+            telling_part(path, some((NOTICE_WORDS, LEGAL_WORDS, OFFER_WORDS)))
+
+    outer = some((["html", "body"], ["html", "body"], ["html", "body"], ["body"], []))
     for _ in range(rng.integers(0, 3)):
-        outer = [*outer, "div", some(_NEUTRAL)]
+        outer = [*outer, *some((["div"], ["div"], ["section"], ["table", "tr", "td"], ["table", "tbody", "tr", "td"])), *named(_NEUTRAL)]
     for _ in range(rng.integers(0, 4)):
         furniture(outer)
-    holder = rng.integers(4)
-    inside = [*outer, *(["article"], ["main"], ["div", some(CONTENT)], ["main", "article"])[holder]]
-    if rng.random() < 0.3:
-        inside = [*inside, "div", some(CONTENT if rng.random() < 0.6 else _NEUTRAL)]
-    for _ in range(rng.integers(1, 25)):
-        size = int(rng.integers(1, 12)) if rng.random() < 0.35 else int(rng.integers(8, 200))
-        put(inside, some(_PARTS), size, float(rng.random() < 0.06), 1)
-        if rng.random() < 0.08:
-            furniture(inside)
-    for _ in range(rng.integers(0, 5)):
-        furniture(outer if rng.random() < 0.8 else inside)
+    inside = [*outer, *some((["article"], ["main"], ["div", *named(CONTENT)], ["div", *named(CONTENT), *named(CONTENT)], ["main", "article"], ["td"], []))]
+    if chance(0.3):
+        inside = [*inside, "div", *named(CONTENT if chance(0.6) else _NEUTRAL)]
+    # Nothing but a marked part is furniture inside these, whatever its words are.
+    marked = "article" in inside or "main" in inside
+    if chance(0.03):
+        put(some(([], ["p"], ["body"], ["html", "body", "pre"])), int(rng.integers(2, 80)), 0.0, 1)
+        return blocks[-1:], labels[-1:]
+    put([*inside, *(["header"] if "article" in inside and chance(0.2) else []), some(("h1", "h1", "h2", "p"))], int(rng.integers(2, 14)), 0.0, 1)
+    for _ in range(rng.integers(1, 14)):
+        kind = rng.random()
+        if kind < 0.7:
+            put([*inside, *some((["p"], ["p"], ["p"], ["p"], ["p"], ["p"], ["div"], []))], int(rng.integers(1, 12)) if chance(0.3) else int(rng.integers(8, 150)),
+                some((0.0, 0.0, 0.0, 0.2, 0.6)), 1, some((LEGAL_WORDS, NOTICE_WORDS, COMMENT_WORDS)) if marked and chance(0.08) else None)
+        elif kind < 0.8:
+            put([*inside, some(("h2", "h3", "h4"))], int(rng.integers(1, 10)), 0.0, 1)
+        else:
+            part = some((["ul", "li"], ["ul", "li"], ["ol", "li"], ["table", "tr", "td"], ["table", "tbody", "tr", "td"], ["dl", "dd"], ["blockquote"],
+                         ["blockquote", "p"], ["figure", "figcaption"], ["pre"]))
+            for _ in range(rng.integers(1, 7) if len(part) > 1 else 1):
+                put([*inside, *part], int(rng.integers(1, 25)), some((0.0, 0.0, 0.0, 0.0, 0.2)), 1)
+        if chance(0.06):
+            marked_part(inside)
+    if chance(0.35):
+        comments(outer if marked or chance(0.7) else inside)
+    for _ in range(rng.integers(0, 4)):
+        if chance(0.8):
+            furniture(outer)
+        else:
+            (marked_part if marked else furniture)(inside)
+    if chance(0.4):
+        telling_part(outer, LEGAL_WORDS)
     return blocks, labels
 
 
@@ -187,7 +265,7 @@ class BlockLabeller:
         self.w = {"path": np.zeros((PATH_BUCKETS, PATH_SIZE)), "word": np.zeros((WORD_BUCKETS, WORD_SIZE)),
                   "out": rng.normal(0, 0.3, 2 * HIDDEN + size), "bias": np.zeros(1)}
         # Names seen in practice start with small random vectors; names never seen stay zero.
-        for name in {*FURNITURE, *CONTENT, *_NEUTRAL, *_PARTS, "html", "body", "nav", "header", "footer", "aside", "form", "article", "main", "section", "ul", "button"}:
+        for name in sorted({*FURNITURE, *CONTENT, *_NEUTRAL, *_TAGS}):
             for n in (name, "own " + name):
                 self.w["path"][_bucket(n)] = rng.normal(0, 0.3, PATH_SIZE)
         for way in ("ahead", "back"):
@@ -234,8 +312,10 @@ class BlockLabeller:
         """Chance of being main text for every block of every page."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for begin in range(0, len(order), 256):
-            part = order[begin:begin + 256]
+        while order:
+            # The longest pages go first; all of a part are padded to the first one's length.
+            size = min(256, max(1, PADDED_BLOCKS // len(pages[order[-1]])))
+            part, order = order[-size:], order[:-size]
             lengths = [len(pages[i]) for i in part]
             x, mask = self._padded(self.vectors(_described([pages[i] for i in part])), lengths)
             states = np.concatenate([self._run(x, mask, "ahead"), self._run(x, mask, "back"), x], axis=2)
@@ -289,7 +369,7 @@ class BlockLabeller:
 
 
 @lru_cache(maxsize=2)
-def trained_labeller(steps: int = 120) -> BlockLabeller:
+def trained_labeller(steps: int = 240) -> BlockLabeller:
     """The labeller after `steps` batches of practice pages; the same for every call."""
     return BlockLabeller().fit(steps)
 
