@@ -223,12 +223,13 @@ def nearest_working_day(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, f
     leave_company = F.col("worker_group.company.instance")
     details = i.time_off_entries.select(F.col("company.descriptor").alias("company"),
                                         F.explode("details.date").alias("day"))
-    dates = (r.select("company", date_expr("hire_date").alias("input_date"))
-             .unionByName(r.select("company", date_expr("term_date").alias("input_date")))
-             .unionByName(r.select("company", date_expr("original_hire").alias("input_date")))
-             .unionByName(lv.select(leave_company.alias("company"), date_expr("first_day").alias("input_date")))
-             .unionByName(lv.select(leave_company.alias("company"),
-                                    date_expr("actual_last_day").alias("input_date")))
+
+    def each(*names: str):
+        """Every date of a row, so that each report is read once."""
+        return F.explode(F.array(*map(date_expr, names))).alias("input_date")
+
+    dates = (r.select("company", each("hire_date", "term_date", "original_hire"))
+             .unionByName(lv.select(leave_company.alias("company"), each("first_day", "actual_last_day")))
              .unionByName(details.select("company", date_expr("day").alias("input_date"))))
     return calendars.nearest_working_day(run.calendars, dates)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,22 @@ def test_time_off_outside_leave_rows(sample):
     assert got == want
 
 
+def test_time_off_is_read_once_to_remove_leave_days(spark, sample, tmp_path):
+    _, _, spans_df, rows_df = sample
+    rows_df.write.parquet(f"{tmp_path}/rows")
+    outside = absences.time_off_outside_leave(spark.read.parquet(f"{tmp_path}/rows"), spans_df)
+    assert outside._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
+def test_leaves_longer_than_the_year_cover_all_of_it(spark):
+    key = "company string, fall_year int, emp_id string"
+    spans = spark.createDataFrame([("A", 2023, "E1", D(1999, 1, 1), D(9999, 12, 31)), ("A", 2023, None, D(2023, 9, 1), D(2023, 9, 9))],
+                                  f"{key}, span_first date, span_last date")
+    rows = spark.createDataFrame([("A", 2023, e, d, 8.0) for e in ("E1", "E2", None) for d in (D(2023, 8, 2), D(2023, 9, 5), D(2024, 7, 1))],
+                                 f"{key}, time_off_date date, total_units double")
+    assert Counter(r["emp_id"] for r in absences.time_off_outside_leave(rows, spans).collect()) == {"E2": 3, None: 3}
+
+
 def test_time_off_days_are_net_hours_over_eight_floored(sample):
     spans, rows, spans_df, rows_df = sample
     days = absences.days_outside_leave(absences.daily_time_off(rows_df), spans_df)

@@ -80,6 +80,19 @@ def test_incremental_load_twice_adds_nothing_and_empty_batch_writes_nothing(spar
     assert [r["emp_id"] for r in extract] == ["E2"]
 
 
+def test_a_load_reads_only_the_months_it_can_match(spark, folder):
+    table = f"{folder}/monthly"
+    known = [("E1", "A", D(2024, 1, 2), "Sick", 8.0), ("E1", "A", D(2024, 2, 2), "Sick", 8.0), ("E1", "A", None, "Sick", 8.0), (None, "A", D(2024, 3, 1), None, None)]
+    loads.with_month(spark.createDataFrame(known, ROWS_DDL)).write.partitionBy(loads.MONTH).parquet(table)
+    target = spark.read.parquet(table)
+    january = loads.with_month(spark.createDataFrame([known[0], ("E2", "A", D(2024, 1, 9), "Sick", 4.0)], ROWS_DDL))
+    assert all("2024-01" in f for f in loads.same_months(target, january).select("_metadata.file_path").distinct().toPandas()["file_path"])
+    assert "PartitionFilters: [isnotnull(time_off_month" in loads.same_months(target, january)._jdf.queryExecution().toString()
+    assert [r["emp_id"] for r in loads.new_records(january, loads.same_months(target, january)).collect()] == ["E2"]
+    everything = loads.with_month(spark.createDataFrame(known, ROWS_DDL))
+    assert loads.new_records(everything, loads.same_months(target, everything)).isEmpty()
+
+
 def test_replace_mode_keeps_only_the_batch(spark, folder):
     table = f"{folder}/table"
     spark.createDataFrame([("E1", "A", D(2024, 1, 2), "Sick", 8.0)], ROWS_DDL).write.parquet(table)
