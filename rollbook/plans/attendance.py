@@ -55,6 +55,17 @@ class AttendanceRun:
         self.merge_overlaps = merge_overlaps
         self.clip_to_employment = clip_to_employment
 
+    @property
+    def options(self) -> dict[str, bool]:
+        """The rules that this run counts by."""
+        return {"inclusive_leave": self.inclusive_leave, "count_spanning_leave": self.count_spanning_leave,
+                "merge_overlaps": self.merge_overlaps, "clip_to_employment": self.clip_to_employment}
+
+    def over(self, inputs: Inputs) -> AttendanceRun:
+        """The same run over other report rows, sharing this run's calendars."""
+        return AttendanceRun(inputs, self.as_of, self.fall_years, self.hours_per_day, **self.options,
+                             shared_calendars=self.calendars)
+
     # calendars
     @cached_property
     def calendars(self) -> calendars.Calendars:

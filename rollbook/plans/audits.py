@@ -96,12 +96,7 @@ def landed_before(run: AttendanceRun, cut: dt.datetime) -> AttendanceRun:
     inputs = i.with_reports(roster_entries=i.roster_entries.where(before),
                             leave_entries=i.leave_entries.where(before),
                             time_off_entries=i.time_off_entries.where(before))
-    return AttendanceRun(inputs, run.as_of, run.fall_years, run.hours_per_day,
-                         inclusive_leave=run.inclusive_leave,
-                         count_spanning_leave=run.count_spanning_leave,
-                         merge_overlaps=run.merge_overlaps,
-                         clip_to_employment=run.clip_to_employment,
-                         shared_calendars=run.calendars)
+    return run.over(inputs)
 
 
 def late_landing_impact(run: AttendanceRun, cut: dt.datetime) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 import builders
 from rollbook.plans.attendance import AttendanceRun
-from rollbook.plans.restatement import restate_attendance
+from rollbook.plans.restatement import affected_companies, landing_marks, restate_attendance
 from rollbook.settings import work_folder
 
 D = dt.date
@@ -48,3 +48,21 @@ def test_only_changed_parts_are_restated(spark, table):
     later = _run(spark, ["A", "A", "C"], 16)
     assert _parts(restate_attendance(later, table)) == {("A", "E0"): (2.0, True), ("A", "E1"): (0.0, True), ("C", "E2"): (0.0, False)}
     assert _files(spark, table, "C") == files
+
+
+def test_only_companies_with_other_rows_are_recomputed(spark, table):
+    b = SCOPES[1][0]
+    marks = landing_marks(_run(spark, ["A", b, "C"], 8))
+    assert affected_companies(marks, None) is None
+    assert affected_companies(landing_marks(_run(spark, ["A", b, "C"], 8)), marks) == []
+    assert affected_companies(landing_marks(_run(spark, ["A", b, "C"], 16)), marks) == ["A"]
+    assert affected_companies(landing_marks(_run(spark, ["A", "C", "C"], 8)), marks) == [b, "C"]
+    assert affected_companies(landing_marks(_run(spark, ["A", b, "C", "unknown", None], 8)), marks) == []
+    assert affected_companies(marks.where("company != 'C'"), marks) == ["C"]
+
+
+def test_a_changed_table_is_the_same_as_a_new_one(spark, table):
+    restate_attendance(_run(spark, ["A", "C", "C"], 8), table)
+    later = _run(spark, ["A", "A", "C"], 16)
+    changed, new = (restate_attendance(later, t).drop("restated") for t in (table, f"{table}-new"))
+    assert sorted(map(tuple, changed.collect())) == sorted(map(tuple, new.collect()))
