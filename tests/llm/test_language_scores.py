@@ -2,10 +2,12 @@
 
 import collections
 import math
+import os
 import random
 import re
 
 import pytest
+from pyspark import SparkFiles
 
 from rollbook.llm import language_scores as scores
 
@@ -57,3 +59,13 @@ def test_empty_tables(spark, limit):
     rows = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r) for r in scores.scored_texts(rows, rows.limit(0), limit=limit).collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
     assert scores.scored_texts(rows.limit(0), rows, limit=limit).count() == 0
+
+
+def test_the_model_reaches_the_workers_as_files(spark):
+    folder = SparkFiles.getRootDirectory()
+    earlier = set(os.listdir(folder))
+    rows = spark.createDataFrame([(1, "a b a"), (2, "b c")], "doc_id long, text string")
+    assert scores.scored_texts(rows, rows).count() == 2
+    sizes = sorted(os.path.getsize(f"{folder}/{name}") for name in set(os.listdir(folder)) - earlier)
+    # Three words and the end of texts, 8 bytes each, and as many counts; the filter of seven pairs is smaller.
+    assert len(sizes) == 3 and sizes[1:] == [32, 32]
