@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import calendar_fall_year
 from rollbook.functions.fields import close_open_leave, leave_length
 from rollbook.operators.calendars import Calendars, ordinal_of, snap
-from rollbook.sources.reports import LEAVE_COLUMNS, TIME_OFF_COLUMNS
+from rollbook.sources.reports import LEAVE_COLUMNS, TIME_OFF_COLUMNS, distinct_details
 
 KEY = ("company", "fall_year", "emp_id")
 DAY_KEY = KEY + ("time_off_date",)
@@ -97,8 +97,8 @@ def clip_leave_spans(spans: DataFrame, employment: DataFrame) -> DataFrame:
             .withColumn("end_ordinal", F.when(valid, e)))
 
 
-def time_off_in_year(time_off: DataFrame, calendars: Calendars) -> DataFrame:
-    """Distinct time-off details dated in [F, L] of their company's school year.
+def time_off_in_year(time_off: DataFrame, calendars: Calendars, columns=TIME_OFF_COLUMNS) -> DataFrame:
+    """`columns` of the distinct time-off details dated in [F, L] of their company's school year.
 
     `time_off` is the exploded detail rows (not yet de-duplicated). Each date belongs to
     at most one school year, so rows join their own year's bounds instead of meeting
@@ -109,7 +109,7 @@ def time_off_in_year(time_off: DataFrame, calendars: Calendars) -> DataFrame:
     rows = calendars.attach(dated, on=("company", "fall_year"))
     rows = rows.where((F.col("time_off_date") >= F.col("f_day"))
                       & (F.col("time_off_date") <= F.col("l_day")))
-    return rows.select("company", "fall_year", *[c for c in TIME_OFF_COLUMNS if c != "company"]).distinct()
+    return distinct_details(rows, ("company", "fall_year", *[c for c in columns if c != "company"]))
 
 
 def _leave_ranges(spans: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ class AttendanceRun:
 
     @cached_property
     def time_off_in_year(self) -> DataFrame:
-        return absences.time_off_in_year(self.time_off, self.calendars)
+        """Employee, date, type and hours of each distinct detail; the figures need no more."""
+        return absences.time_off_in_year(self.time_off, self.calendars, ("emp_id", "time_off_date", "time_off_type", "total_units"))
 
     @cached_property
     def daily_time_off(self) -> DataFrame:

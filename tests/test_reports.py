@@ -119,3 +119,13 @@ def test_day_range_pruning_equals_filtering_after_explode(spark, sf001):
     pruned = reports.time_off_rows(entries, day_range=span).drop("landed_at", "source_file")
     full = reports.time_off_rows(entries).where(F.col("time_off_date").between(*span)).drop("landed_at", "source_file")
     assert sorted(map(tuple, pruned.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_details_that_differ_only_in_unread_columns_stay_apart(spark):
+    # Made-up details: the second repeats the first, the others differ in where a null stands.
+    fields = ", ".join(f"{c} {'date' if c == 'time_off_date' else 'double' if c == 'total_units' else 'string'}" for c in reports.TIME_OFF_COLUMNS)
+    day = dt.date(2024, 9, 3)
+    rows = [("w", None, "7", "x", None, "j", "c", "l", day, "t", 8.0, "8")] * 2 + [("w", "x", "7", None, None, "j", "c", "l", day, "t", 8.0, "8"),
+                                                                                ("w", None, "7", None, "x", "j", "c", "l", day, "t", 8.0, "8")]
+    kept = reports.distinct_details(spark.createDataFrame(rows, fields), ("emp_id", "time_off_date", "total_units"))
+    assert [tuple(r) for r in kept.collect()] == [("7", day, 8.0)] * 3
