@@ -78,6 +78,20 @@ def time_off_period_audit(run: AttendanceRun, periods=AUDIT_PERIODS) -> DataFram
         "company", "emp_id", "period", F.col("period_days").alias("time_off_days"), "published_days")
 
 
+def landed_records(entries: DataFrame) -> DataFrame:
+    """Each month's distinct flattened rows; `is_new` where no earlier month holds the record.
+
+    Rows are dealt once, by part of the record, and need no further shuffle to be made distinct or
+    compared. Units stay out of it: Spark rewrites fractions before it groups by them, and would deal
+    the rows again.
+    """
+    # The landing time's month travels in its place, so that repeats within a month count once.
+    month = F.date_trunc("month", "landed_at").cast("date")
+    return (reports.time_off_rows(entries).select(month.alias("load_month"), *reports.TIME_OFF_COLUMNS)
+            .repartition("emp_id", "time_off_date", "time_off_type").distinct()
+            .withColumn("is_new", F.col("load_month") == F.min("load_month").over(Window.partitionBy(*RECORD))))
+
+
 def time_off_load_history(entries: DataFrame, output: str) -> DataFrame:
     """Build the time-off table under `output` from all monthly landings at once; return one log row per load.
 
@@ -87,11 +101,8 @@ def time_off_load_history(entries: DataFrame, output: str) -> DataFrame:
     `load_month`; the log lies beside it.
     """
     spark = entries.sparkSession
-    # The landing time's month travels in its place, so that repeats within a month count once.
     month = F.date_trunc("month", "landed_at").cast("date")
-    rows = (reports.time_off_rows(entries).select(month.alias("load_month"), *reports.TIME_OFF_COLUMNS).distinct()
-            .withColumn("is_new", F.col("load_month") == F.min("load_month").over(Window.partitionBy(*RECORD))))
-    rows.write.parquet(f"{output}/landed")
+    landed_records(entries).write.parquet(f"{output}/landed")
     rows = spark.read.parquet(f"{output}/landed")
     rows.where("is_new").drop("is_new").write.partitionBy("load_month").parquet(f"{output}/time_off")
     new_date = F.when(F.col("is_new"), F.col("time_off_date"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook import jobs
 from rollbook.operators import loads
+from rollbook.plans.absence_reports import landed_records
 from rollbook.sources import reports
 
 
@@ -34,3 +35,9 @@ def test_split_periods_lose_no_days(spark, data_root):
     total = {p: sum(r["time_off_days"] for r in rows if r["period"] == p) for p, *_ in periods}
     assert total["all"] == pytest.approx(sum(total[h] for h in halves)) != 0
     assert total["none"] == 0
+
+
+def test_landed_records_are_shuffled_once(spark, data_root):
+    entries = spark.read.parquet(f"{data_root}/sf0.001/time_off_entries.parquet")
+    plan = landed_records(entries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
