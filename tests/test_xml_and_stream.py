@@ -154,3 +154,13 @@ def test_stream_restarts_skip_processed_files_and_resent_files_add_nothing(spark
     time_off_ingest.ingest_time_off(spark, landing, table, checkpoint)
     got = sorted((r["emp_id"], r["time_off_date"]) for r in time_off_ingest.read_ingested(spark, table).collect())
     assert got == [("E1", D(2023, 9, 5)), ("E2", D(2023, 9, 6)), ("E3", D(2023, 10, 2)), ("E3", D(2024, 1, 9))]
+
+
+def test_stream_compares_stored_rows_without_their_long_texts(spark, folder):
+    entries = builders.time_off(spark, [("E1", "A", [("2023-09-05", 8)]), ("E2", "A", [("2023-09-06", 4)])])
+    rows = time_off_ingest.with_month(reports.explode_time_off(entries))
+    rows.write.partitionBy(time_off_ingest.MONTH).parquet(f"{folder}/stored")
+    fresh = time_off_ingest._new_rows(rows, f"{folder}/stored")
+    assert fresh.count() == 0
+    joins = [line for line in fresh._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("coalesce(job_profile" in line for line in joins)
