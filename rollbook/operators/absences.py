@@ -19,6 +19,9 @@ from rollbook.sources.reports import LEAVE_COLUMNS, TIME_OFF_COLUMNS, distinct_d
 
 KEY = ("company", "fall_year", "emp_id")
 DAY_KEY = KEY + ("time_off_date",)
+# Time off is dealt to tasks by employee and quarter of the calendar year: leaves then meet it where it is,
+# and an employee with a huge number of entries does not end up in one task.
+QUARTER = "quarter"
 
 
 def leave_spans(leaves: DataFrame, calendars: Calendars, as_of,
@@ -109,7 +112,12 @@ def time_off_in_year(time_off: DataFrame, calendars: Calendars, columns=TIME_OFF
     rows = calendars.attach(dated, on=("company", "fall_year"))
     rows = rows.where((F.col("time_off_date") >= F.col("f_day"))
                       & (F.col("time_off_date") <= F.col("l_day")))
-    return distinct_details(rows, ("company", "fall_year", *[c for c in columns if c != "company"]))
+    rows = _with_quarter(rows)
+    return distinct_details(rows, ("company", "fall_year", QUARTER, *[c for c in columns if c != "company"]), near=(*KEY, QUARTER))
+
+
+def _with_quarter(rows: DataFrame) -> DataFrame:
+    return rows if QUARTER in rows.columns else rows.withColumn(QUARTER, F.quarter("time_off_date"))
 
 
 def _leave_ranges(spans: DataFrame) -> DataFrame:
@@ -119,15 +127,18 @@ def _leave_ranges(spans: DataFrame) -> DataFrame:
 
 def daily_time_off(in_year: DataFrame) -> DataFrame:
     """Time off combined per employee and day: net hours and detail count."""
-    return in_year.groupBy(*DAY_KEY).agg(F.sum("total_units").alias("hours"),
-                                         F.count(F.lit(1)).alias("details"))
-
-
-def _inside_leave(daily: DataFrame, spans: DataFrame):
-    leaves = _leave_ranges(spans)
-    inside = ((daily["time_off_date"] >= leaves["span_first"])
-              & (daily["time_off_date"] <= leaves["span_last"]))
-    return leaves, [daily[k] == leaves[k] for k in KEY] + [inside]
+    return _with_quarter(in_year).groupBy(*DAY_KEY, QUARTER).agg(F.sum("total_units").alias("hours"),
+                                                                  F.count(F.lit(1)).alias("details"))
+
+
+def _inside_leave(time_off: DataFrame, spans: DataFrame):
+    """Leave ranges, once for each quarter of the calendar year that they touch, and when a day is inside one."""
+    first, last = (F.year(c) * 4 + F.quarter(c) - 1 for c in ("span_first", "span_last"))
+    touched = F.explode(F.sequence(first, F.least(last, first + 3)))
+    leaves = _leave_ranges(spans).withColumn("_n", touched).withColumn(QUARTER, F.pmod("_n", F.lit(4)) + 1)
+    inside = ((time_off["time_off_date"] >= leaves["span_first"])
+              & (time_off["time_off_date"] <= leaves["span_last"]))
+    return leaves, [time_off[k] == leaves[k] for k in (*KEY, QUARTER)] + [inside]
 
 
 def days_outside_leave(daily: DataFrame, spans: DataFrame) -> DataFrame:

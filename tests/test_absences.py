@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import absences
+from rollbook.plans.attendance import AttendanceRun
+from rollbook.sources.tables import Inputs
 
 D = dt.date
 KEY = ("company", "fall_year", "emp_id")
@@ -127,3 +129,12 @@ def test_hot_employee_is_combined_per_day_before_the_range_join(sample):
     _, _, spans_df, rows_df = sample
     daily = absences.daily_time_off(rows_df)
     assert daily.where(F.col("emp_id") == "HOT").count() == 9
+
+
+def test_time_off_is_shuffled_once_to_remove_leave_days(spark, sf001):
+    run = AttendanceRun(Inputs(spark, sf001), fall_years=[2023, 2024])
+    for rows in (run.days_outside_leave,):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert not [line for line in shuffles if "time_off_date" in line]
+        assert len([line for line in shuffles if "REPARTITION_BY_COL" in line and "quarter" in line]) == 1
