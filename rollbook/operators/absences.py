@@ -164,15 +164,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFr
 def time_off_outside_leave(in_year: DataFrame, spans: DataFrame) -> DataFrame:
     """Time-off rows of the year that fall inside none of the same employee's leaves.
 
-    Leaves are listed day by day, at most one school year each, so time off is read once and
-    one employee's rows spread over as many keys as they have days. Rows without an employee
-    are in no leave.
+    Rows without an employee are in no leave.
     """
-    first = F.greatest("span_first", F.make_date("fall_year", F.lit(8), F.lit(2)))
-    last = F.least("span_last", F.make_date(F.col("fall_year") + 1, F.lit(7), F.lit(1)))
-    ranges = _leave_ranges(spans).where(first <= last)
-    covered = ranges.select(*KEY, F.explode(F.sequence(first, last)).alias("time_off_date")).distinct()
-    return in_year.join(covered, list(DAY_KEY), "left_anti").select(*in_year.columns)
+    rows = _with_quarter(in_year)
+    leaves, cond = _inside_leave(rows, spans)
+    return rows.join(leaves, cond, "left_anti").select(*in_year.columns)
 
 
 # Buckets that one employee's time-off rows are spread over when paired with their leaves.

@@ -133,7 +133,7 @@ def test_hot_employee_is_combined_per_day_before_the_range_join(sample):
 
 def test_time_off_is_shuffled_once_to_remove_leave_days(spark, sf001):
     run = AttendanceRun(Inputs(spark, sf001), fall_years=[2023, 2024])
-    for rows in (run.days_outside_leave,):
+    for rows in (run.days_outside_leave, run.time_off_outside_leave):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert not [line for line in shuffles if "time_off_date" in line]
