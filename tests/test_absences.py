@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import absences
-from rollbook.plans.attendance import AttendanceRun
-from rollbook.sources.tables import Inputs
+from rollbook.operators.calendars import Calendars
+from rollbook.sources.reports import TIME_OFF_COLUMNS
 
 D = dt.date
 KEY = ("company", "fall_year", "emp_id")
@@ -131,9 +131,12 @@ def test_hot_employee_is_combined_per_day_before_the_range_join(sample):
     assert daily.where(F.col("emp_id") == "HOT").count() == 9
 
 
-def test_time_off_is_shuffled_once_to_remove_leave_days(spark, sf001):
-    run = AttendanceRun(Inputs(spark, sf001), fall_years=[2023, 2024])
-    for rows in (run.days_outside_leave, run.time_off_outside_leave):
+def test_time_off_is_shuffled_once_to_remove_leave_days(spark, sample):
+    _, _, spans_df, rows_df = sample
+    bounds = spark.createDataFrame([("A", 2023, D(2023, 8, 2), D(2024, 7, 1))], "company string, fall_year int, f_day date, l_day date")
+    details = rows_df.select("*", *[F.lit(None).cast("string").alias(c) for c in TIME_OFF_COLUMNS if c not in rows_df.columns])
+    in_year = absences.time_off_in_year(details, Calendars(None, bounds, 1), ("emp_id", "time_off_date", "time_off_type", "total_units"))
+    for rows in (absences.days_outside_leave(absences.daily_time_off(in_year), spans_df), absences.time_off_outside_leave(in_year, spans_df)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert not [line for line in shuffles if "time_off_date" in line]

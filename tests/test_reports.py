@@ -8,7 +8,6 @@ import builders
 from rollbook.functions.dates import parse_report_date, unreadable_date
 from rollbook.functions.fields import leave_key, nested_value
 from rollbook.sources import reports
-from rollbook.sources.tables import Inputs
 
 D = dt.date
 
@@ -132,14 +131,7 @@ def test_details_that_differ_only_in_unread_columns_stay_apart(spark):
     assert [tuple(r) for r in kept.collect()] == [("7", day, 8.0)] * 3
 
 
-def test_time_off_details_are_shuffled_as_lists(spark, sf001):
-    entries = Inputs(spark, sf001).time_off_entries
-    plan = reports.explode_time_off(entries)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
-    assert plan.index("Generate inline") < plan.index("Exchange") < plan.index("Generate explode")
-
-
-def test_equal_details_of_different_entries_count_once(spark):
+def test_details_are_shuffled_as_lists_and_equal_ones_count_once(spark):
     # Invented entries: one list re-sent in part, under another suffix and order, and a detail without a readable date.
     ddl = ("source_file string, landed_at timestamp, worker struct<descriptor:string>, worker_status string, employee_id string, "
            "hire_date string, termination_date string, job_profile struct<descriptor:string>, company struct<descriptor:string>, "
@@ -152,5 +144,8 @@ def test_equal_details_of_different_entries_count_once(spark):
     rows = [entry("a", ("2024-01-31", "Sick", "8"), ("2024-02-01", "Sick", "8"), ("soon", "Sick", "8")),
             entry("b", ("2024-02-01T00:00:00.000-07:00", "Sick", "8.0"), ("2024-02-01", None, None))]
     found = reports.explode_time_off(spark.createDataFrame(rows, ddl), ("emp_id", "time_off_date", "total_units"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate inline") < plan.index("Exchange") < plan.index("Generate explode")
     got = sorted((r["emp_id"], str(r["time_off_date"]), r["total_units"] or 0.0) for r in found.collect())
     assert got == [("007 ", "2024-01-31", 8.0), ("007 ", "2024-02-01", 0.0), ("007 ", "2024-02-01", 8.0)]
