@@ -25,6 +25,7 @@ def absence_causes(run: AttendanceRun) -> DataFrame:
     Employees without a location form one group, and a missing type is a type. Hours are summed per
     employee and type before they meet the employee's location.
     """
+    run = run.with_time_off_types()
     published = run.attendance.select(*KEY, "location", "leave_days", "membership_days")
     leave = published.where("leave_days > 0").groupBy(*PLACE).agg(F.count("*").alias("employees"), F.sum("leave_days").cast("double").alias("days"))
     hours = run.time_off_outside_leave.groupBy(*KEY, "time_off_type").agg(F.sum("total_units").alias("hours"))

@@ -35,6 +35,9 @@ ATTENDANCE_COLUMNS = (
 class AttendanceRun:
     """One run over the inputs for the given fall years and run date."""
 
+    # What is known of each time-off detail beside its company and school year.
+    detail_columns = ("emp_id", "time_off_date", "total_units")
+
     def __init__(self, inputs: Inputs, as_of=DEFAULT_AS_OF, fall_years=None,
                  hours_per_day: float = DEFAULT_HOURS_PER_DAY, *, inclusive_leave: bool = False,
                  count_spanning_leave: bool = False, merge_overlaps: bool = False,
@@ -66,6 +69,12 @@ class AttendanceRun:
         return AttendanceRun(inputs, self.as_of, self.fall_years, self.hours_per_day, **self.options,
                              shared_calendars=self.calendars)
 
+    def with_time_off_types(self) -> AttendanceRun:
+        """The same run, in which time-off details keep their type."""
+        run = self.over(self.inputs)
+        run.detail_columns = (*self.detail_columns, "time_off_type")
+        return run
+
     # calendars
     @cached_property
     def calendars(self) -> calendars.Calendars:
@@ -147,8 +156,8 @@ class AttendanceRun:
 
     @cached_property
     def time_off_in_year(self) -> DataFrame:
-        """Employee, date, type and hours of each distinct detail; the figures need no more."""
-        return absences.time_off_in_year(self.time_off, self.calendars, ("emp_id", "time_off_date", "time_off_type", "total_units"))
+        """Employee, date and hours of each distinct detail; the figures need no more."""
+        return absences.time_off_in_year(self.time_off, self.calendars, self.detail_columns)
 
     @cached_property
     def daily_time_off(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders
+from rollbook.plans.absence_reports import absence_causes
 from rollbook.plans.attendance import AttendanceRun
 from rollbook.sources import reports
 
@@ -32,3 +33,10 @@ def test_a_detail_date_is_parsed_once_however_often_it_is_used(run):
     rows = reports.time_off_rows(run.inputs.time_off_entries)
     used = rows.where(F.month("time_off_date") + F.year("time_off_date") > 2000).select(F.quarter("time_off_date"), "time_off_date")
     assert _plan(used).count("RLIKE") == 1 and used.count() == 4
+
+
+def test_time_off_types_are_moved_only_for_reports_by_type(run):
+    keys = [line.split("functions=")[0] for line in _plan(run.time_off_days).splitlines() if "Aggregate(keys=" in line]
+    assert keys and not any("time_off_type" in line for line in keys)
+    found = absence_causes(run).where("kind = 'time off'").collect()
+    assert [(r["fall_year"], r["time_off_type"], r["days"]) for r in found] == [(2022, "Sick", 2.0)]
