@@ -40,3 +40,9 @@ def test_time_off_types_are_moved_only_for_reports_by_type(run):
     assert keys and not any("time_off_type" in line for line in keys)
     found = absence_causes(run).where("kind = 'time off'").collect()
     assert [(r["fall_year"], r["time_off_type"], r["days"]) for r in found] == [(2022, "Sick", 2.0)]
+
+
+def test_the_roster_is_not_moved_once_for_every_school_year(run):
+    shuffles = [line for line in _plan(run.members).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "fall_year" not in shuffles[0]
+    assert sorted((r["fall_year"], r["emp_id"]) for r in run.members.collect()) == [(2022, "E1"), (2023, "E1")]
